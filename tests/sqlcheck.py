@@ -28,7 +28,7 @@ def job(name: str):
     for info in pkgutil.iter_modules([str(PLANS_DIR)]):
         mod = importlib.import_module(f"wardcast.plans.{info.name}")
         fn = getattr(mod, name, None)
-        if callable(fn):
+        if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
             return fn
     raise LookupError(name)
 
