@@ -17,9 +17,15 @@ from wardcast.operators.series import extend_horizon, lag_col, past_stat
 
 
 def attach_weather(series: DataFrame, facilities: DataFrame, weather: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Left-join each facility's daily weather (by its location) onto a (facility_id, date) series."""
-    loc = facilities.select("facility_id", "location_id")
+    """Left-join daily weather onto a (facility_id, date) series.
+
+    ``weather`` is keyed by ``location_id`` (joined through each facility's location) or, when
+    it already carries ``facility_id`` (e.g. filled per facility), by facility directly.
+    """
     cols = list(settings.WEATHER_MEASURES) + (["source"] if keep_source else [])
+    if "facility_id" in weather.columns:
+        return series.join(weather.select("facility_id", "date", *cols), ["facility_id", "date"], "left")
+    loc = facilities.select("facility_id", "location_id")
     w = weather.select("location_id", "date", *cols)
     return series.join(loc, "facility_id", "left").join(w, ["location_id", "date"], "left").drop("location_id")
 
