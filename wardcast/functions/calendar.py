@@ -94,8 +94,11 @@ def holiday_calendar(
     for name, expr in _EASTER_STEPS:
         cal = cal.withColumn(name, F.expr(expr))
     easter = F.make_date(F.col("y"), F.col("e_month"), F.col("e_day"))
+    # A fixed rule needs a real calendar day; an incomplete or impossible one yields no date.
+    first_of_month = F.when(F.col("month").between(1, 12), F.make_date(F.col("y"), F.col("month"), F.lit(1)))
+    valid_day = F.col("day").between(F.lit(1), F.dayofmonth(F.last_day(first_of_month)))
     holiday_date = (
-        F.when(F.col("kind") == "fixed", F.make_date(F.col("y"), F.col("month"), F.col("day")))
+        F.when((F.col("kind") == "fixed") & valid_day, F.make_date(F.col("y"), F.col("month"), F.col("day")))
         .when(F.col("kind") == "easter", F.date_add(easter, F.col("easter_offset")))
     )
     return (

@@ -60,6 +60,7 @@ hol AS (
          r.holiday_name, yrs.y AS year, r.scope
   FROM holiday_rules r CROSS JOIN yrs JOIN easter USING (y)
   WHERE NOT r.optional AND (r.first_year IS NULL OR yrs.y >= r.first_year) AND (r.last_year IS NULL OR yrs.y <= r.last_year)
+    AND (r.kind <> 'fixed' OR (r.month IS NOT NULL AND r.day IS NOT NULL))
 ),
 h AS (SELECT DISTINCT holiday_date FROM hol),
 x AS (SELECT daily.*, h.holiday_date IS NOT NULL AS is_hol, isodow(date) >= 6 AS is_we FROM daily LEFT JOIN h ON h.holiday_date = daily.date),
