@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import settings
@@ -84,10 +84,9 @@ def holiday_calendar(
     ``easter_offset`` days. Rules apply between their nullable first and last years. The
     result is bounded by rules x years, so it is safe to broadcast.
     """
-    spark: SparkSession = rules.sparkSession
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
     kept = rules if include_optional else rules.where(~F.col("optional"))
-    cal = F.broadcast(years).crossJoin(kept).where(
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    cal = kept.withColumn("y", years).where(
         (F.col("first_year").isNull() | (F.col("y") >= F.col("first_year")))
         & (F.col("last_year").isNull() | (F.col("y") <= F.col("last_year")))
     )
