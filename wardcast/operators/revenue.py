@@ -1,9 +1,12 @@
 """Daily revenue views of billed items.
 
-Items landed twice share an ``item_id`` and are identical, so they are collapsed first. The
-collapse shuffles on ``item_id`` (uniform, with map-side partial dedup); every later
-aggregate is keyed by (facility, date[, segment]) and shuffles only partial aggregates. The
-heavy ``item_code`` never becomes a key.
+Items landed twice share an ``item_id`` and are identical. The daily views aggregate in three
+hash steps, each with map-side partial aggregation: item (collapses copies; every item of an
+encounter carries the encounter's facility and entry date), encounter (one row per encounter,
+so distinct encounters become a plain count), then day. The first shuffle is uniform on the
+item; the later ones move only partial aggregates, so a facility, day or encounter holding a
+large share of the rows never lands whole in one task. The heavy ``item_code`` is never a key,
+and no step needs a sort-based aggregate or an expand of the rows.
 """
 
 from __future__ import annotations
@@ -19,9 +22,12 @@ from wardcast.operators.series import date_spine
 MONEY_SUM = "decimal(28,2)"
 
 
-def unique_items(items: DataFrame) -> DataFrame:
-    """Billing items with landed copies (same ``item_id``) collapsed to one row."""
-    return items.dropDuplicates(["item_id"])
+def unique_items(items: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The ``cols`` of billing items with landed copies (same ``item_id``) collapsed.
+
+    Copies are identical, so a hash distinct over (item_id, cols) keeps one row per item.
+    """
+    return items.select("item_id", *[c for c in cols if c != "item_id"]).distinct()
 
 
 def _money_sum(cond: Column | None = None) -> Column:
@@ -38,18 +44,24 @@ def facility_bounds(items: DataFrame) -> DataFrame:
 def daily_revenue(items: DataFrame, groups: Sequence[str] = settings.REVENUE_GROUPS) -> DataFrame:
     """Per facility and date from first to last entry date: total, encounters, items, ticket and
     one amount column per revenue group; empty days carry zeros and a NULL ticket."""
-    daily = unique_items(items).groupBy("facility_id", F.col("entry_date").alias("date")).agg(
-        _money_sum().alias("total"),
-        F.count_distinct("encounter_id").alias("encounters"),
+    keys = ["facility_id", "entry_date", "encounter_id"]
+    per_item = items.groupBy(*keys, "item_id", "revenue_group").agg(F.first("amount").alias("amount"))
+    per_encounter = per_item.groupBy(*keys).agg(
+        F.sum("amount").alias("total"),
         F.count(F.lit(1)).alias("items"),
-        *[_money_sum(F.col("revenue_group") == g).alias(f"amount_{g}") for g in groups],
+        *[F.sum(F.when(F.col("revenue_group") == g, F.col("amount"))).alias(f"amount_{g}") for g in groups],
+    )
+    money = ["total"] + [f"amount_{g}" for g in groups]
+    daily = per_encounter.groupBy("facility_id", F.col("entry_date").alias("date")).agg(
+        *[F.sum(c).alias(c) for c in money],
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum("items").alias("items"),
     )
     spine = date_spine(facility_bounds(items), ["facility_id"])
     out = spine.join(daily, ["facility_id", "date"], "left")
-    money = ["total"] + [f"amount_{g}" for g in groups]
     out = out.fillna(0, subset=["encounters", "items"])
     for c in money:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(MONEY_SUM)))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM))
     ticket = F.try_divide(F.col("total").cast("double"), F.col("encounters").cast("double"))
     return out.select(
         "facility_id", "date", "total", "encounters", "items", ticket.alias("ticket"),
@@ -66,22 +78,29 @@ def segment_of(encounter_type: Column, mapping: dict[str, str] = settings.SEGMEN
 def revenue_panel(items: DataFrame, mapping: dict[str, str] = settings.SEGMENTS) -> DataFrame:
     """Daily revenue per facility and segment on the facility's full date range (taken over
     items of every type); absent (segment, date) combinations are zero."""
+    keys = ["facility_id", "segment", "entry_date", "encounter_id"]
+    seg = items.withColumn("segment", segment_of(F.col("encounter_type"), mapping)).where(F.col("segment").isNotNull())
+    per_item = seg.groupBy(*keys, "item_id", "care_unit").agg(F.first("amount").alias("amount"))
     icu = F.col("care_unit").startswith(settings.ICU_PREFIX)
-    seg = unique_items(items).withColumn("segment", segment_of(F.col("encounter_type"), mapping)).where(F.col("segment").isNotNull())
-    daily = seg.groupBy("facility_id", "segment", F.col("entry_date").alias("date")).agg(
-        _money_sum().alias("total"),
-        F.count_distinct("encounter_id").alias("encounters"),
-        _money_sum(icu).alias("icu_amount"),
-        F.count_distinct(F.when(icu, F.col("encounter_id"))).alias("icu_encounters"),
-        _money_sum(F.col("care_unit") == settings.SURGERY_UNIT).alias("surgery_amount"),
-        _money_sum(F.col("care_unit") == settings.HEMODYNAMICS_UNIT).alias("hemodynamics_amount"),
+    per_encounter = per_item.groupBy(*keys).agg(
+        F.sum("amount").alias("total"),
+        F.sum(F.when(icu, F.col("amount"))).alias("icu_amount"),
+        F.max(F.when(icu, 1).otherwise(0)).alias("has_icu"),
+        F.sum(F.when(F.col("care_unit") == settings.SURGERY_UNIT, F.col("amount"))).alias("surgery_amount"),
+        F.sum(F.when(F.col("care_unit") == settings.HEMODYNAMICS_UNIT, F.col("amount"))).alias("hemodynamics_amount"),
+    )
+    money = ["total", "icu_amount", "surgery_amount", "hemodynamics_amount"]
+    daily = per_encounter.groupBy("facility_id", "segment", F.col("entry_date").alias("date")).agg(
+        *[F.sum(c).alias(c) for c in money],
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum("has_icu").cast("bigint").alias("icu_encounters"),
     )
     segments = F.array(*[F.lit(s) for s in mapping.values()])
     bounds = facility_bounds(items).withColumn("segment", F.explode(segments))
     spine = date_spine(bounds, ["facility_id", "segment"])
     out = spine.join(daily, ["facility_id", "segment", "date"], "left")
-    for c in ["total", "icu_amount", "surgery_amount", "hemodynamics_amount"]:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(MONEY_SUM)))
+    for c in money:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM))
     out = out.fillna(0, subset=["encounters", "icu_encounters"])
     return out.select(
         "facility_id", "segment", "date", "total", "encounters", "icu_amount", "icu_encounters",
@@ -91,7 +110,7 @@ def revenue_panel(items: DataFrame, mapping: dict[str, str] = settings.SEGMENTS)
 
 def revenue_by_category(items: DataFrame, category: str = "specialty") -> DataFrame:
     """Per facility, entry date and non-null category: total and distinct encounters."""
-    items = unique_items(items.where(F.col(category).isNotNull()))
+    items = unique_items(items.where(F.col(category).isNotNull()), ["facility_id", "entry_date", "encounter_id", category, "amount"])
     return items.groupBy("facility_id", F.col("entry_date").alias("date"), category).agg(
         F.sum("amount").cast(MONEY_SUM).alias("total"),
         F.count_distinct("encounter_id").alias("encounters"),

@@ -42,7 +42,7 @@ def daily_revenue_by_specialty(spark: SparkSession, base: str) -> DataFrame:
 
 def billing_overview(spark: SparkSession, base: str) -> DataFrame:
     """Items, encounters, days, date range, total and mean item amount per facility."""
-    items = rev.unique_items(_items(spark, base))
+    items = rev.unique_items(_items(spark, base), ["facility_id", "encounter_id", "entry_date", "amount"])
     agg = items.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("encounter_id").alias("encounters"),
@@ -64,7 +64,8 @@ def weekly_specialty_revenue(
 ) -> DataFrame:
     """One specialty's revenue per Monday-start week and encounter type since a start date."""
     items = rev.unique_items(
-        _items(spark, base).where((F.col("specialty") == specialty) & (F.col("entry_date") >= F.lit(since)))
+        _items(spark, base).where((F.col("specialty") == specialty) & (F.col("entry_date") >= F.lit(since))),
+        ["facility_id", "entry_date", "encounter_type", "amount"],
     )
     week = F.date_trunc("week", F.col("entry_date")).cast("date")
     return items.groupBy("facility_id", week.alias("week"), "encounter_type").agg(
@@ -74,7 +75,7 @@ def weekly_specialty_revenue(
 
 def top_specialties_by_revenue(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ten specialties with the largest total revenue per facility."""
-    items = rev.unique_items(_items(spark, base).where(F.col("specialty").isNotNull()))
+    items = rev.unique_items(_items(spark, base).where(F.col("specialty").isNotNull()), ["facility_id", "specialty", "amount"])
     totals = items.groupBy("facility_id", "specialty").agg(F.sum("amount").cast("decimal(28,2)").alias("total"))
     return rev.top_categories(totals, ["facility_id"], "specialty", n).select("facility_id", "rank", "specialty", "total")
 
@@ -143,7 +144,10 @@ def weekday_index(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_mix(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Share of each positive revenue group in a facility's total, ranked, with top-5 concentration."""
-    items = rev.unique_items(_items(spark, base).where(F.col("revenue_group").isNotNull() & F.col("amount").isNotNull()))
+    items = rev.unique_items(
+        _items(spark, base).where(F.col("revenue_group").isNotNull() & F.col("amount").isNotNull()),
+        ["facility_id", "revenue_group", "amount"],
+    )
     groups = items.groupBy("facility_id", "revenue_group").agg(F.sum("amount").cast("decimal(28,2)").alias("group_total"))
     kept = groups.where(F.col("group_total") > 0)
     w_all = Window.partitionBy("facility_id")
@@ -284,7 +288,7 @@ def approx_daily_quantiles(spark: SparkSession, base: str, accuracy: int = 10000
 def approx_daily_encounters(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct encounters per facility, segment and day from mergeable HLL sketches
     (exact coupon lists at small counts), with the exact item count."""
-    items = rev.unique_items(_items(spark, base))
+    items = rev.unique_items(_items(spark, base), ["facility_id", "entry_date", "encounter_type", "encounter_id"])
     seg = items.withColumn("segment", rev.segment_of(F.col("encounter_type"))).where(F.col("segment").isNotNull())
     return seg.groupBy("facility_id", "segment", F.col("entry_date").alias("date")).agg(
         F.count(F.lit(1)).alias("items"),
