@@ -153,11 +153,17 @@ def closed_day_counts(history: DataFrame, as_of, since=None, retired: str = sett
 
 
 def backfill(ledger: DataFrame, history: DataFrame, as_of, now) -> DataFrame:
-    """Score unscored ledger rows of closed days; the history scan starts at the oldest such day."""
+    """Score unscored ledger rows of closed days.
+
+    Only ledger rows from the oldest unscored closed day on can change; older rows pass through
+    a filter untouched, and the history scan starts at that day too.
+    """
     since = ledger.where(F.col("actual").isNull() & (F.col("target_date") < F.lit(as_of))).agg(F.min("target_date")).first()[0]
     if since is None:
         return ledger.select(*LEDGER_COLUMNS, F.lit(False).alias("updated"))
-    return lg.backfill_actuals(ledger, closed_day_counts(history, as_of, since), as_of, now)
+    old = ledger.where(F.col("target_date") < F.lit(since)).select(*LEDGER_COLUMNS, F.lit(False).alias("updated"))
+    recent = ledger.where(F.col("target_date") >= F.lit(since))
+    return old.unionByName(lg.backfill_actuals(recent, closed_day_counts(history, as_of, since), as_of, now))
 
 
 def ingested_history(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.operators.joins import checked_broadcast, not_stored
+
 LOOKBACK_DAYS = 7
 BASE_COLUMNS = ["encounter_id", "facility_id", "arrived_at", "specialty", "arrival_hour", "weekday", "patient_age", "arrival_mode"]
 
@@ -55,7 +57,7 @@ def rows_to_append(extracts: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Insert-only load: for encounters not stored yet, the values of the earliest batch that holds
     a valid row, with ``loaded_at`` = that batch's ``extracted_at``."""
     first = pick_batch_row(valid_rows(extracts), latest=False)
-    fresh = first.join(stored_ids.select("encounter_id").distinct(), "encounter_id", "left_anti")
+    fresh = not_stored(first, stored_ids, ["encounter_id"])
     return fresh.select(*BASE_COLUMNS, F.col("extracted_at").alias("loaded_at"))
 
 
@@ -64,13 +66,13 @@ def upsert_latest(history: DataFrame, extracts: DataFrame) -> DataFrame:
 
     A winner replaces the extracted columns of a stored row (NULLs included) and keeps the
     columns only the history has; ``loaded_at`` becomes its ``extracted_at``. A winner not yet
-    stored becomes a new row. The winners are one week of encounters, so joining them to the
-    history does not need to shuffle the history when they fit a broadcast.
+    stored becomes a new row. The winners are one week of encounters: after a row-count check they
+    are broadcast, so the history is scanned once and not shuffled.
     """
     winners = pick_batch_row(valid_rows(extracts), latest=True).select(
         *[F.col(c).alias(f"_w_{c}") for c in BASE_COLUMNS], F.col("extracted_at").alias("_w_loaded_at")
     ).withColumnRenamed("_w_encounter_id", "encounter_id")
-    merged = history.join(winners, "encounter_id", "left")
+    merged = history.join(checked_broadcast(winners), "encounter_id", "left")
     hit = F.col("_w_loaded_at").isNotNull()
     cols = []
     for c in history.columns:
@@ -83,7 +85,7 @@ def upsert_latest(history: DataFrame, extracts: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     updated = merged.select(*cols)
-    new = winners.join(history.select("encounter_id"), "encounter_id", "left_anti")
+    new = not_stored(winners, history, ["encounter_id"])
     new_rows = new.select(
         *[
             (F.col(c) if c == "encounter_id" else F.col(f"_w_{c}")).alias(c) if c in BASE_COLUMNS
