@@ -85,3 +85,25 @@ def test_model_learns_weekly_pattern_and_survives_save_and_load(spark, tmp_path)
 def test_best_round_respects_patience():
     assert fc.best_round([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=3) == 3
     assert fc.best_round([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=10) == 7
+
+
+def test_upsert_twice_gives_the_same_ledger(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    ledger, runs, registry = (read_table(spark, base, t) for t in ("forecast_ledger", "forecast_runs", "model_registry"))
+    once = ledger_jobs.merge_runs(ledger, runs, registry)
+    twice = ledger_jobs.merge_runs(once, runs, registry)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    keys = once.groupBy("facility_id", "target_date", "horizon_days", "model_id").count()
+    assert keys.where("count > 1").count() == 0
+
+
+def test_sketch_distinct_count_is_exact_when_small_and_close_when_large(spark):
+    from pyspark.sql import functions as F
+
+    groups = spark.range(0, 400).select(F.col("id").alias("g"))
+    ids = groups.select("g", F.explode(F.sequence(F.lit(1), F.col("g") * 25 + 1)).alias("x"))
+    est = ids.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("x", 14)).alias("est"), F.count_distinct("x").alias("exact"))
+    rows = est.collect()
+    assert all(r["est"] == r["exact"] for r in rows if r["exact"] <= 100)
+    rel = [abs(r["est"] - r["exact"]) / r["exact"] for r in rows]
+    assert max(rel) <= 0.15 and sum(e <= 0.05 for e in rel) >= 0.95 * len(rel)
