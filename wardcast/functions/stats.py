@@ -17,14 +17,21 @@ def safe_div(num: Column, den: Column) -> Column:
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are non-null; NULL when either is constant
     or fewer than two rows exist."""
-    both = x.isNotNull() & y.isNotNull()
-    xd, yd = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
-    n = F.count(xd)
-    sxy = F.regr_sxy(yd, xd)
-    sxx = F.regr_sxx(yd, xd)
-    syy = F.regr_syy(yd, xd)
+    # The regr_* aggregates already use only rows where both sides are non-null.
+    xd, yd = x.cast("double"), y.cast("double")
+    sxx, syy = F.regr_sxx(yd, xd), F.regr_syy(yd, xd)
     return F.when(
-        (n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy))
+        (F.regr_count(yd, xd) >= 2) & (sxx > 0) & (syy > 0), F.try_divide(F.regr_sxy(yd, xd), F.sqrt(sxx * syy))
+    )
+
+
+def pearson_sql(a: str, b: str) -> str:
+    """``pearson`` of columns ``a`` and ``b`` as one SQL expression (one call to build, however many
+    pairs a job correlates)."""
+    x, y = f"CAST(`{a}` AS DOUBLE)", f"CAST(`{b}` AS DOUBLE)"
+    return (
+        f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"THEN try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))) END"
     )
 
 

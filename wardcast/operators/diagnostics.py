@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.stats import pearson
+from wardcast.functions.stats import pearson_sql
 
 
 def decompose(series: DataFrame, keys: Sequence[str], value: str, period: int = 7) -> DataFrame:
@@ -103,12 +103,8 @@ def correlation_pairs(df: DataFrame, keys: Sequence[str], variables: Sequence[st
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
     aggs = []
     for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.count_if(both).alias(f"_n{i}"))
-        aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_r{i}"))
+        aggs.append(F.expr(f"regr_count(CAST(`{b}` AS DOUBLE), CAST(`{a}` AS DOUBLE)) AS _n{i}"))
+        aggs.append(F.expr(f"{pearson_sql(a, b)} AS _r{i}"))
     wide = df.groupBy(*keys).agg(*aggs)
-    items = [
-        F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"_n{i}").alias("n"), F.col(f"_r{i}").alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(*keys, F.explode(F.array(*items)).alias("p")).select(*keys, "p.*")
+    items = ", ".join(f"named_struct('var_a', '{a}', 'var_b', '{b}', 'n', _n{i}, 'r', _r{i})" for i, (a, b) in enumerate(pairs))
+    return wide.select(*keys, F.expr(f"explode(array({items})) AS p")).select(*keys, "p.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions.calendar import holiday_calendar
-from wardcast.functions.stats import adjusted_skew, pearson
+from wardcast.functions.stats import adjusted_skew, pearson, pearson_sql
 from wardcast.operators import revenue as rev
 from wardcast.operators.series import lag_col, trailing_mean
 from wardcast.sources.tables import read_table
@@ -397,7 +397,7 @@ def revenue_feature_screen(spark: SparkSession, base: str, top: int = 15) -> Dat
         *[lag_col("encounters", k, SERIES).cast("double").alias(f"encounters_lag_{k}d") for k in (1, 7, 14)],
     )
     names = SCREEN_CANDIDATES + [f"total_lag_{k}d" for k in (1, 7, 14)] + [f"encounters_lag_{k}d" for k in (1, 7, 14)]
-    wide = lagged.groupBy(*SERIES).agg(*[pearson(F.col(c), F.col("total")).alias(c) for c in names])
+    wide = lagged.groupBy(*SERIES).agg(*[F.expr(f"{pearson_sql(c, 'total')} AS `{c}`") for c in names])
     long = wide.select(*SERIES, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("r")) for c in names])).alias("x"))
     w = Window.partitionBy(*SERIES).orderBy(F.desc_nulls_last(F.abs("x.r")), F.asc("x.feature"))
     return long.select(*SERIES, "x.feature", "x.r", F.row_number().over(w).alias("rank")).where(F.col("rank") <= top)
