@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,16 @@ _EASTER_STEPS = [
 ]
 
 
+def _easter_part(name: str) -> str:
+    """One step of the Easter computation with every earlier step substituted in, so the month
+    and the day are each a single expression over ``y``."""
+    steps = dict(_EASTER_STEPS)
+    expr = steps[name]
+    for prior in reversed([n for n, _ in _EASTER_STEPS[: [n for n, _ in _EASTER_STEPS].index(name)]]):
+        expr = re.sub(rf"\b{prior}\b", f"({_easter_part(prior)})", expr)
+    return expr
+
+
 def holiday_calendar(
     rules: DataFrame,
     first_year: int = settings.HOLIDAY_FIRST_YEAR,
@@ -90,9 +101,7 @@ def holiday_calendar(
         (F.col("first_year").isNull() | (F.col("y") >= F.col("first_year")))
         & (F.col("last_year").isNull() | (F.col("y") <= F.col("last_year")))
     )
-    for name, expr in _EASTER_STEPS:
-        cal = cal.withColumn(name, F.expr(expr))
-    easter = F.make_date(F.col("y"), F.col("e_month"), F.col("e_day"))
+    easter = F.make_date(F.col("y"), F.expr(_easter_part("e_month")), F.expr(_easter_part("e_day")))
     # A fixed rule needs a real calendar day; an incomplete or impossible one yields no date.
     first_of_month = F.when(F.col("month").between(1, 12), F.make_date(F.col("y"), F.col("month"), F.lit(1)))
     valid_day = F.col("day").between(F.lit(1), F.dayofmonth(F.last_day(first_of_month)))

@@ -47,9 +47,11 @@ def ingest_extracts(spark: SparkSession, arrivals: DataFrame, extracts: DataFram
     """
     applied = _applied_batches(spark, state).select("batch")
     pending = extracts.join(applied, extracts["extracted_at"] == applied["batch"], "left_anti")
-    previous = _appended(spark, state).join(
-        pending.select(_batch_key().alias("batch")).distinct(), "batch", "left_anti"
-    )
+    keys = sorted(r[0] for r in pending.select(_batch_key().alias("batch")).distinct().collect())
+    if not keys:
+        return _appended(spark, state).limit(0).select(*APPEND_COLUMNS)
+    # Rows appended by earlier batches; partitions of the pending batches are being redone.
+    previous = _appended(spark, state).where(~F.col("batch").isin(keys))
     stored = arrivals.select("encounter_id").unionByName(previous.select("encounter_id"))
     rows = ingest.rows_to_append(pending, stored).withColumn("batch", _batch_key("loaded_at"))
     (
@@ -58,13 +60,12 @@ def ingest_extracts(spark: SparkSession, arrivals: DataFrame, extracts: DataFram
         .parquet(f"{state}/quarantine")
     )
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{state}/appended")
-    written = _appended(spark, state)
+    written = _appended(spark, state).where(F.col("batch").isin(keys))
     log = pending.select(F.col("extracted_at").alias("batch")).distinct().join(
         written.groupBy(F.col("loaded_at").alias("batch")).agg(F.count(F.lit(1)).alias("appended")), "batch", "left"
     ).fillna(0, subset=["appended"])
-    batches = [r["batch"] for r in log.select("batch").collect()]
     log.coalesce(1).write.mode("append").json(f"{state}/applied_batches")
-    return written.where(F.col("loaded_at").isin(batches)).select(*APPEND_COLUMNS) if batches else written.limit(0).select(*APPEND_COLUMNS)
+    return written.select(*APPEND_COLUMNS)
 
 
 def arrivals_ingest(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
@@ -84,10 +85,15 @@ def arrivals_upsert_latest(spark: SparkSession, base: str, root: str | None = No
     return read_snapshot(spark, root, "arrivals")
 
 
-def encounter_enrichment(spark: SparkSession, base: str) -> DataFrame:
+def encounter_enrichment(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Each extracted encounter joined 1:1 with its supplementary record, flagging missing and
-    ambiguous records."""
-    return ingest.enrich(read_table(spark, base, "arrival_extracts"), read_table(spark, base, "encounter_details"))
+    ambiguous records. The key-uniqueness check (encounters with several records) and the
+    records that match no encounter are published as report snapshots."""
+    root = root or run_folder(spark, "encounter_enrichment")
+    extracts, details = read_table(spark, base, "arrival_extracts"), read_table(spark, base, "encounter_details")
+    write_snapshot(ingest.duplicate_details(details), root, "duplicate_details")
+    write_snapshot(ingest.orphan_details(extracts, details), root, "orphan_details")
+    return ingest.enrich(extracts, details)
 
 
 def arrivals_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
