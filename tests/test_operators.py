@@ -25,6 +25,7 @@ from wardcast.operators.series import (
     fill_forward_backward,
     horizon_rows,
     past_stat,
+    slice_period,
     trailing_mean,
 )
 from wardcast.sources.tables import SCHEMAS
@@ -229,3 +230,10 @@ def test_decomposition_seasonal_sums_to_zero(spark):
     phases = {r["s"] for r in dec.select(F.round("seasonal", 9).alias("s")).collect()}
     assert len(phases) == 7 and sum(phases) == pytest.approx(0.0, abs=1e-9)
     assert dec.where(F.col("trend").isNull()).count() == 6
+
+
+def test_slice_period_and_its_complement(spark):
+    df = series_df(spark, range(10))
+    inside = slice_period(df, D(2024, 1, 3), D(2024, 1, 5)).count()
+    outside = slice_period(df, D(2024, 1, 3), D(2024, 1, 5), invert=True).count()
+    assert (inside, outside) == (3, 7)

@@ -22,6 +22,12 @@ def exclude_category(df: DataFrame, col: str, value: str) -> DataFrame:
     return df.where(~F.col(col).eqNullSafe(F.lit(value)))
 
 
+def slice_period(df: DataFrame, start, end, invert: bool = False, date: str = "date") -> DataFrame:
+    """Keep rows whose ``date`` lies in the inclusive range [start, end], or outside it."""
+    inside = F.col(date).between(F.lit(start), F.lit(end))
+    return df.where(~inside if invert else inside)
+
+
 def daily_counts(df: DataFrame, keys: Sequence[str], ts: str, name: str = "arrivals") -> DataFrame:
     """Rows per key and calendar date of ``ts`` (wall clock); only dates with rows appear."""
     return df.groupBy(*keys, F.to_date(F.col(ts)).alias("date")).agg(F.count(F.lit(1)).alias(name))

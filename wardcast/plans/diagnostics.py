@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardcast import settings
 from wardcast.functions.calendar import day_type
 from wardcast.operators import diagnostics as dg
+from wardcast.operators.series import slice_period
 from wardcast.plans.calendar_weather import enriched_series, volume_matrix
 
 KEYS = ["facility_id"]
@@ -68,7 +69,7 @@ def outbreak_impact(spark: SparkSession, base: str) -> DataFrame:
 def _target_series(spark: SparkSession, base: str, cut_outbreak: bool) -> DataFrame:
     s = enriched_series(spark, base).select(*KEYS, "date", F.coalesce(F.col("arrivals").cast("double"), F.lit(0.0)).alias("y"))
     if cut_outbreak:
-        s = s.where(~F.col("date").between(F.lit(settings.OUTBREAK_START), F.lit(settings.OUTBREAK_END)))
+        s = slice_period(s, settings.OUTBREAK_START, settings.OUTBREAK_END, invert=True)
     return s
 
 
