@@ -79,11 +79,11 @@ def pacf_expr(r: str = "r") -> Column:
     """
     num = f"(element_at(r, k) - {_sum_products('acc.phi', 'k - j - 1')})"
     den = f"(1D - {_sum_products('acc.phi', 'j + 1')})"
-    kk = f"try_divide({num}, {den})"
+    # phi_kk is computed once per step and bound to `kk` through a one-element transform.
     step = (
-        "(acc, k) -> named_struct("
-        f"'phi', concat(transform(acc.phi, (p, i) -> p - {kk} * element_at(acc.phi, k - i - 1)), array({kk})), "
-        f"'out', concat(acc.out, array({kk})))"
+        f"(acc, k) -> element_at(transform(array(try_divide({num}, {den})), kk -> named_struct("
+        "'phi', concat(transform(acc.phi, (p, i) -> p - kk * element_at(acc.phi, k - i - 1)), array(kk)), "
+        "'out', concat(acc.out, array(kk)))), 1)"
     )
     init = "named_struct('phi', cast(array() AS array<double>), 'out', cast(array() AS array<double>))"
     return F.expr(f"aggregate(sequence(1, size({r})), {init}, {step}).out".replace("element_at(r,", f"element_at({r},"))
