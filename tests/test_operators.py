@@ -237,3 +237,14 @@ def test_slice_period_and_its_complement(spark):
     inside = slice_period(df, D(2024, 1, 3), D(2024, 1, 5)).count()
     outside = slice_period(df, D(2024, 1, 3), D(2024, 1, 5), invert=True).count()
     assert (inside, outside) == (3, 7)
+
+
+def test_series_do_not_affect_each_other(spark):
+    one = series_df(spark, [5 + (i % 7) for i in range(40)], key=1).withColumnRenamed("y", "arrivals")
+    two = series_df(spark, [50 + 3 * (i % 5) for i in range(30)], start=D(2024, 1, 10), key=2).withColumnRenamed("y", "arrivals")
+    facilities = spark.createDataFrame([(1, 9), (2, 9)], "facility_id bigint, location_id bigint")
+    weather = spark.createDataFrame([], "location_id bigint, date date, " + ", ".join(f"{m} double" for m in settings.WEATHER_MEASURES))
+    holidays = spark.createDataFrame([], "holiday_date date")
+    alone = volume_features(one, facilities, weather, holidays)
+    together = volume_features(one.unionByName(two), facilities, weather, holidays).where("facility_id = 1")
+    assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, together.collect()))
