@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,14 +53,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared work root."""
-    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """A path for one run of ``job`` below the shared work root; what writes there creates it."""
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
