@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm import bpe, exact_dedup, mixing, near_dedup, spot_signatures, token_counts, url_filter
+from wardcast.llm import (
+    bpe, exact_dedup, mixing, near_dedup, quality, spot_signatures, token_counts, toxicity, url_filter,
+)
+from wardcast.llm.labels import training_fold
 from wardcast.sources.tables import table_path
 
 RANKS, TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
@@ -21,13 +24,13 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as counts and digests."""
-    ranks = _tokenizer(RANKS)
+    ranks = tokenizer_file(RANKS)
     ids = _read(spark, base, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
     return ids.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("decoded")).select(
         "doc_id",
@@ -54,10 +57,28 @@ def fingerprint_edits(spark: SparkSession, base: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 2,048 tokens."""
-    counts = token_counts.cached_counts(_read(spark, base, "documents"), _tokenizer(TOKENIZER))
+    counts = token_counts.cached_counts(_read(spark, base, "documents"), tokenizer_file(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
 
 
+def _with_fold(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select(
+        "doc_id", (~training_fold()).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of each document, learned from two thirds of the labels."""
+    labels = _read(spark, base, "labels").filter(training_fold())
+    return _with_fold(quality.score_quality(_read(spark, base, "documents"), labels), 0.5)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labels."""
+    labels = _read(spark, base, "labels").filter(training_fold())
+    return _with_fold(toxicity.score_toxicity(_read(spark, base, "documents"), labels), 0.7)
+
+
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Each document's group of identical texts, and the one that stays."""
     return exact_dedup.find_copies(_read(spark, base, "documents")).select(
