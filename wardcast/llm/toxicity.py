@@ -1,7 +1,7 @@
 """A toxicity score for documents from a small recurrent network over all their windows.
 
-Each word enters as a learned vector and as the mean of fixed random vectors of its character
-pairs. Gated recurrent units read every window forwards and backwards, attention weighs the
+Each word enters with its odds of standing in a toxic text and with the mean of fixed random
+vectors of its character pairs. Gated recurrent units read every window forwards and backwards, attention weighs the
 words, and the most toxic window decides. The network is trained with numpy on windows of
 labelled documents: all windows of clean ones, and those of toxic ones that stand out.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wardcast.llm.labels import labelled
 from wardcast.llm.words import split_words
 
-LEARNED, CHARS, UNITS = 8, 4, 8
+OWN, CHARS, UNITS = 8, 4, 8
 WINDOW, STRIDE = 24, 12
-FAMILIAR = 12  # different words that must follow a word in the labelled texts before it gets a vector
+FAMILIAR = 8  # different words that must follow a word in the labelled texts before it gets a vector
 SLICE = 200  # documents looked at together
 PAIRS = np.random.default_rng(9).normal(0, 1, (1 << 16, CHARS)).astype(np.float32)
 
@@ -60,21 +60,21 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class Reader:
     """Parameters and passes of the network.
 
-    Only the words of the vocabulary have vectors. All others share one of zeros, so the network
-    can't learn rare words by heart.
+    A word of the vocabulary enters as its odds and as random numbers that tell it from others; any
+    other word as zeros. These stay as they are, so the network can't learn rare words by heart.
     """
 
-    def __init__(self, vocabulary: np.ndarray, first: np.ndarray, seed: int = 3):
-        """``vocabulary``: sorted hashes; ``first``: the starting value of each word's first number."""
+    def __init__(self, vocabulary: np.ndarray, odds: np.ndarray, seed: int = 3):
+        """``vocabulary``: sorted hashes of words; ``odds``: of standing in a toxic text."""
         rnd = np.random.default_rng(seed)
         draw = lambda *s: rnd.normal(0, s[0] ** -0.5, s).astype(np.float32)
-        words = 0.1 * rnd.normal(0, 1, (len(vocabulary) + 1, LEARNED)).astype(np.float32)
-        words[:-1, 0] = first
-        words[-1] = 0
         self.vocabulary = vocabulary
-        self.p = {"words": words, "look": draw(2 * UNITS), "out": draw(2 * UNITS), "bias": np.zeros(1, np.float32)}
+        self.words = 0.1 * rnd.normal(0, 1, (len(vocabulary) + 1, OWN)).astype(np.float32)
+        self.words[:-1, 0] = odds
+        self.words[-1] = 0
+        self.p = {"look": draw(2 * UNITS), "out": draw(2 * UNITS), "bias": np.zeros(1, np.float32)}
         for d in ("ahead", "back"):
-            self.p |= {f"{d}_in": draw(LEARNED + CHARS, 3 * UNITS), f"{d}_own": draw(UNITS, 3 * UNITS), f"{d}_bias": np.zeros(3 * UNITS, np.float32)}
+            self.p |= {f"{d}_in": draw(OWN + CHARS, 3 * UNITS), f"{d}_own": draw(UNITS, 3 * UNITS), f"{d}_bias": np.zeros(3 * UNITS, np.float32)}
 
     def slots(self, words: np.ndarray) -> np.ndarray:
         """The number of each word's vector."""
@@ -86,7 +86,7 @@ class Reader:
     def logits(self, slots: np.ndarray, chars: np.ndarray, windows: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """A logit for each window. ``keep`` gets what ``slopes`` needs."""
         p, n = self.p, len(windows)
-        x = np.hstack([p["words"][slots], chars])
+        x = np.hstack([self.words[slots], chars])
         states = np.empty((WINDOW, n, 2 * UNITS), np.float32)
         for d, order in (("ahead", range(WINDOW)), ("back", range(WINDOW - 1, -1, -1))):
             fed = x @ p[f"{d}_in"] + p[f"{d}_bias"]
@@ -117,7 +117,6 @@ class Reader:
         look = weight * (look - (weight * look).sum(0))
         by_state = weight[:, :, None] * pooled + look[:, :, None] * p["look"]
         found = {"out": keep["pooled"].T @ error, "bias": error.sum(keepdims=True), "look": np.einsum("tn,tnu->u", look, states)}
-        by_x = np.zeros_like(keep["x"])
         for d, order in (("ahead", range(WINDOW - 1, -1, -1)), ("back", range(WINDOW))):
             own, by_own = p[f"{d}_own"], np.zeros_like(p[f"{d}_own"])
             by_fed = np.zeros((len(slots), 3 * UNITS), np.float32)
@@ -134,10 +133,6 @@ class Reader:
                 by_h = by_h * (1 - update) + through * reset + by_gates @ own[:, : 2 * UNITS].T
                 np.add.at(by_fed, windows[:, t], np.hstack([by_gates, by_new]))
             found |= {f"{d}_own": by_own, f"{d}_in": keep["x"].T @ by_fed, f"{d}_bias": by_fed.sum(0)}
-            by_x += by_fed @ p[f"{d}_in"].T
-        found["words"] = np.zeros_like(p["words"])
-        learn = slots < len(self.vocabulary)
-        np.add.at(found["words"], slots[learn], by_x[learn, :LEARNED])
         return found
 
 
@@ -166,15 +161,15 @@ def fit(texts: pa.Array, y: np.ndarray, steps: int = 900, batch: int = 256, seed
         rest = np.zeros(len(y), bool)
     own, target = texts.filter(pa.array(~rest)), y[~rest]
     x = read(own)
-    # A word's first number starts as its log odds of standing in a toxic text. It counts once for
-    # each word that follows it, so copies of a text count once.
+    # A word counts once for each word that follows it, so copies of a text count once.
     document = np.repeat(np.arange(len(own)), np.diff(x.rows))
     distinct, number = np.unique(x.words, return_inverse=True)
     by_word = np.repeat(target, x.sizes)
     follows = np.unique((number[:-1] * len(distinct) + number[1:]) * 2 + by_word)
     seen = [np.bincount(follows[follows % 2 == c] // 2 // len(distinct), minlength=len(distinct)) for c in (0, 1)]
     familiar = (seen[0] + seen[1] >= FAMILIAR) & (distinct > 0)
-    odds = np.log((seen[1] + 3) / (seen[1].sum() + 6)) - np.log((seen[0] + 3) / (seen[0].sum() + 6))
+    share = [c.sum() / len(follows) for c in seen]  # a word that was never seen gets odds of 0
+    odds = np.log(seen[1] / share[1] + 6) - np.log(seen[0] / share[0] + 6)
     reader = Reader(distinct[familiar], odds[familiar], seed)
     slots = reader.slots(x.words)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in reader.p.items()}
@@ -197,10 +192,16 @@ def fit(texts: pa.Array, y: np.ndarray, steps: int = 900, batch: int = 256, seed
             reader.p[k] -= (0.005 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
     model = Model(reader)
     worst, seen_y = (model.worst(texts.filter(pa.array(rest))), y[rest]) if rest.any() else (model.worst(own), target)
-    scale, shift = 1.0, 0.0
-    for _ in range(300):  # a line from window logits to chances
-        error = sigmoid(scale * worst + shift) - seen_y
-        scale, shift = max(0.05, scale - 0.1 * float((error * worst).mean())), shift - 0.3 * float(error.mean())
+    # A line turns window logits into chances. Its targets stay short of 0 and 1, by less the more
+    # texts there are, so the line stays finite when the logits tell the classes apart.
+    hits = seen_y.sum()
+    goal = np.where(seen_y > 0, (hits + 1) / (hits + 2), 1 / (len(seen_y) - hits + 2))
+    design, line = np.column_stack([worst, np.ones(len(worst))]), np.zeros(2)
+    for _ in range(50):
+        now = sigmoid(design @ line)
+        bend = design.T @ (design * (now * (1 - now))[:, None]) + 1e-3 * np.eye(2)
+        line += np.clip(np.linalg.solve(bend, design.T @ (goal - now) - 1e-3 * line), -1, 1)
+    scale, shift = float(max(line[0], 0.05)), float(line[1])
     return Model(reader, scale, shift)
 
 
