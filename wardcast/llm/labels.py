@@ -18,7 +18,8 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int, seed: in
     share = F.lit(0)
     for value, n in counts.items():
         share = F.when(F.col("label") == value, round(1_000_000 * min(1.0, most / 2 / n))).otherwise(share)
-    return docs.join(known.filter(place < share), F.col(id_col) == F.col("_id")).drop("_id")
+    # About ``most`` rows at any size of the corpus, so the texts needn't be shuffled to meet them.
+    return docs.join(F.broadcast(known.filter(place < share)), F.col(id_col) == F.col("_id")).drop("_id")
 
 
 def training_fold(id_col: str = "doc_id"):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import (
-    bpe, exact_dedup, mixing, near_dedup, quality, spot_signatures, token_counts, toxicity, url_filter,
+    bpe, exact_dedup, mixing, near_dedup, quality, repeats, spot_signatures, token_counts, toxicity, url_filter,
 )
 from wardcast.llm.labels import training_fold
 from wardcast.sources.tables import table_path
@@ -79,6 +79,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return _with_fold(toxicity.score_toxicity(_read(spark, base, "documents"), labels), 0.7)
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of each document without the passages that documents before it hold."""
+    return repeats.remove_repeats(_read(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Each document's group of identical texts, and the one that stays."""
     return exact_dedup.find_copies(_read(spark, base, "documents")).select(

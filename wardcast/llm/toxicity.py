@@ -109,6 +109,14 @@ class Reader:
             keep |= {"x": x, "states": states, "weight": weight, "pooled": pooled}
         return pooled @ p["out"] + p["bias"]
 
+    def all_logits(self, slots: np.ndarray, chars: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """``logits`` of any number of windows, some thousand at a time."""
+        found = []
+        for i in range(0, len(windows), 4096):
+            words, at = np.unique(windows[i : i + 4096], return_inverse=True)
+            found.append(self.logits(slots[words], chars[words], at.reshape(-1, WINDOW)))
+        return np.concatenate(found)
+
     def slopes(self, slots: np.ndarray, windows: np.ndarray, error: np.ndarray, keep: dict) -> dict[str, np.ndarray]:
         """Derivatives of the loss by every parameter; ``error`` holds those by the logits."""
         p, states, weight = self.p, keep["states"], keep["weight"]
@@ -178,7 +186,7 @@ def fit(texts: pa.Array, y: np.ndarray, steps: int = 900, batch: int = 256, seed
         if step % (steps // 6) == 1:
             # A toxic text has harmless windows too: learn from those that stand out, first by
             # their words' odds and later by the network.
-            sign = odds[number][x.windows].max(1) if step < steps // 2 else reader.logits(slots, x.chars, x.windows)
+            sign = odds[number][x.windows].max(1) if step < steps // 2 else reader.all_logits(slots, x.chars, x.windows)
             top = np.maximum.reduceat(sign, x.rows[:-1])[document]
             use = [np.flatnonzero(label == 0), np.flatnonzero((label > 0) & (sign >= top - 0.5 * np.abs(top)))]
         i = np.concatenate([rnd.choice(u, batch // 2) for u in use])  # as many of either kind
