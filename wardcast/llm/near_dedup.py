@@ -8,7 +8,8 @@ Frequent values don't make frequent pairs. Two similar documents share at least
 values, so it is enough to look at the len - t + 1 rarest values of each sketch, and a passage that
 many documents quote drops out. In a long list every document is first compared with a few pivots
 of the list; what that joins needs no more pairs. Only documents that are still in different
-groups are then compared with each other, all of them.
+groups are then compared with each other, all of them. They meet in blocks of bounded size, so that
+each set is sent to a block once and not with every pair.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from wardcast.llm.words import shingles, split_words
 from wardcast.session import run_folder
 
 K = 64
+BLOCK_HASHES, BLOCK_MEMBERS = 1 << 20, 1000  # about as much of either side meets in one block
 #: Fixed random masks; the smallest id after XOR with each is a pivot of a list.
 MASKS = (0x0, 0x2B992DDFA23249D6, 0x1E3779B97F4A7C15, 0x369DEA0F31A53F85, 0x5851F42D4C957F2D)
 
@@ -98,6 +100,55 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         )
 
 
+def links_in_block(pairs: pa.Table, sets: pa.Table, percent: int, k: int) -> pa.Table:
+    """Those of ``pairs`` (``a, b``) that are similar enough, by their ``sets`` (``node, full``).
+
+    The union of two sketches, the k smallest values of the sets, gives an estimate; the pairs
+    that it leaves possible are compared in full.
+    """
+    least = least_overlap(k, percent)
+    full = sets["full"].combine_chunks()
+    starts, ends = full.offsets.to_numpy()[:-1], full.offsets.to_numpy()[1:]
+    codes = np.unique(full.values.to_numpy(), return_inverse=True)[1]
+    absent = codes.max(initial=-1) + 1
+    nth = np.arange(k)
+    at = starts[:, None] + nth
+    inside = at < ends[:, None]
+    sketch = np.where(inside, codes[np.where(inside, at, 0)], absent)
+    held = inside.sum(axis=1)
+
+    nodes = sets["node"].to_numpy()
+    order = np.argsort(nodes)
+    a, b = (order[np.searchsorted(nodes, pairs[c].to_numpy(), sorter=order)] for c in "ab")
+    by_a = np.argsort(a, kind="stable")
+    a, b = a[by_a], b[by_a]
+    place = np.full(absent + 1, k)
+    member = np.zeros(absent + 1, bool)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    firsts = np.flatnonzero(np.diff(a, prepend=-1))
+    for i, j in zip(firsts, [*firsts[1:], len(a)]):
+        one, others = a[i], b[i:j]
+        own = codes[starts[one] : ends[one]]
+        place[own[:k]] = nth[: held[one]]
+        theirs = place[sketch[others]]
+        place[own[:k]] = k
+        both = theirs < k
+        before = np.cumsum(both, axis=1) - both
+        common = (both & (theirs + nth - before < k)).sum(axis=1)  # within the k smallest of the union
+        of = np.minimum(k, held[one] + held[others] - both.sum(axis=1))
+        others = others[np.where(of < k, 100 * common >= percent * of, common >= least)]
+        if not len(others):
+            continue
+        member[own] = True
+        sizes = ends[others] - starts[others]
+        bounds = np.cumsum(sizes) - sizes
+        shared = np.add.reduceat(member[codes[np.repeat(starts[others] - bounds, sizes) + np.arange(sizes.sum())]], bounds, dtype=np.int64)
+        member[own] = False
+        others = others[100 * shared >= percent * (len(own) + sizes - shared)]
+        found.append((np.full(len(others), nodes[one]), nodes[others]))
+    return pa.table({c: pa.array(np.concatenate([np.zeros(0, np.int64), *(f[x] for f in found)])) for x, c in enumerate("ab")})
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80, k: int = K
 ) -> DataFrame:
@@ -161,10 +212,10 @@ def near_duplicates(
         )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        side = lambda c: full.select(F.col("node").alias(c), F.col("full").alias(f"{c}_full"))
+        side = lambda c: full.join(pairs.select(F.col(c).alias("node")), "node", "left_semi").select(F.col("node").alias(c), F.col("full").alias(f"{c}_full"))
         both = F.size(F.array_intersect("a_full", "b_full"))
         return (
-            pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+            pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", both.alias("both"), (F.size("a_full") + F.size("b_full") - both).alias("all"))
             .filter(100 * F.col("both") >= percent * F.col("all")).select("a", "b")
         )
@@ -179,7 +230,7 @@ def near_duplicates(
         .select("node", F.explode("against").alias("b")).filter("node != b").distinct().withColumnRenamed("node", "a")
     )
     best = Window.partitionBy("a").orderBy(F.desc(F.col("common") / F.col("of")), "b")
-    chosen = estimated(first).withColumn("nth", F.row_number().over(best)).filter("nth = 1")
+    chosen = stored(estimated(first).withColumn("nth", F.row_number().over(best)).filter("nth = 1").select("a", "b"), "chosen")
     links = stored(confirmed(chosen), "first-links")
     labels = components(links, f"{root}/first")
 
@@ -187,19 +238,36 @@ def near_duplicates(
     grouped = stored(
         index.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node")), "grouped"
     )
-    main = (
-        grouped.groupBy("value", "label").agg(F.count("*").alias("members"))
-        .groupBy("value").agg(F.max(F.struct("members", "label")).alias("most"), F.count("*").alias("groups"))
-        .filter("groups > 1").select("value", F.col("most.label").alias("main"))
+    parts = F.ceil(F.greatest(F.col("hashes") / BLOCK_HASHES, F.col("length") / BLOCK_MEMBERS)).cast("int")
+    lists = (
+        grouped.groupBy("value", "label").agg(F.count("*").alias("members"), F.sum("n").alias("hashes"))
+        .groupBy("value").agg(
+            F.max(F.struct("members", "label")).alias("most"), F.count("*").alias("groups"),
+            F.sum("members").alias("length"), F.sum("hashes").alias("hashes"),
+        )
+        .filter("groups > 1").select("value", F.col("most.label").alias("main"), parts.alias("parts"))
     )
-    outside = stored(grouped.join(main, "value").filter("label != main"), "outside")
+    outside = stored(grouped.join(lists, "value").filter("label != main"), "outside")
     others = grouped.select("value", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-    rest = (
+    rest = stored(
         outside.join(others, "value")
         .filter(F.col("label") != F.col("other_label")).filter(alike_sizes(F.col("n"), F.col("other_n")))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        .filter((F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other")))
+        .groupBy(F.col("node").alias("a"), F.col("other").alias("b"))
+        .agg(F.min(F.struct("value", "parts", (F.col("n") + F.col("other_n")).alias("hashes"))).alias("l"))
+        .select("a", "b", "l.*"),
+        "rest",
+    )
+    # A long list has blocks of its own; short ones share blocks.
+    short = rest.filter("parts = 1").agg(F.sum("hashes")).first()[0] or 0
+    part = lambda c: F.pmod(F.xxhash64(c), F.col("parts")).cast("int")
+    block = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("value"), F.lit(short // BLOCK_HASHES + 1))).otherwise(F.col("value"))
+    blocks = rest.select(F.struct(F.col("parts") == 1, block, part("a"), part("b")).alias("block"), "a", "b")
+    needed = stored(blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct(), "needed")
+    other_links = blocks.groupBy("block").cogroup(needed.join(full, "node").groupBy("block")).applyInArrow(
+        lambda pairs, sets: links_in_block(pairs, sets, percent, k), "a long, b long"
     )
-    links = links.union(stored(confirmed(estimated(rest)), "other-links"))
+    links = links.union(stored(other_links, "other-links"))
     labels = components(links, f"{root}/all")
 
     found = names.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
