@@ -1,19 +1,24 @@
 """Structured Streaming over landed extract batches.
 
-Both queries read a folder where each nightly extract batch lands as its own Parquet file,
-one file per micro-batch in arrival order. Their state lives in a checkpoint folder, and
+The daily counts read extract files as they land. The ledger is scored batch by batch: it reads
+the markers that ``land_batch`` writes after all files of a batch, so a day is never scored from a
+part of its encounters. Their state lives in a checkpoint folder, and
 every sink write is keyed by the micro-batch id, so a restart replays at most the batch that
 was in flight and overwrites its own output: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.operators.ledger import KEY
 from wardcast.sources import ingest
 from wardcast.sources.tables import LEDGER_COLUMNS, SCHEMAS
 
+HISTORY_COLUMNS = ["encounter_id", "facility_id", "arrived_at", "specialty"]
+
 
 def read_batches(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """The landed extract batches as a stream with the declared extract schema."""
@@ -65,6 +70,12 @@ def daily_table(spark: SparkSession, table: str) -> DataFrame:
     return inc.groupBy("facility_id", "date").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 
 
+def land_batch(batch: DataFrame, landing: str, name: str) -> None:
+    """Land one extract batch below ``landing``: all its files first, then the marker that it is complete."""
+    batch.write.parquet(f"{landing}/batches/{name}")
+    batch.sparkSession.createDataFrame([(name,)], "batch string").coalesce(1).write.mode("append").json(f"{landing}/complete")
+
+
 def run_backfill_stream(
     spark: SparkSession,
     landing: str,
@@ -73,43 +84,36 @@ def run_backfill_stream(
     arrivals: DataFrame,
     ledger: DataFrame,
 ) -> None:
-    """Score the ledger as extract batches stream in.
+    """Score the ledger as complete extract batches come in.
 
     For each batch B, in order: append B's unseen encounters to the history (insert-only), then
     backfill the ledger left by the previous batch with as_of = date of B and now = B's
-    extraction time. The appended rows and the ledger are written under the batch id.
+    extraction time. Only the appended encounters and the rows scored now are written, under the
+    batch id.
     """
     from wardcast.plans.ledger import backfill
 
-    appended_root, ledger_root = f"{state}/appended", f"{state}/ledger"
-    cols = ["encounter_id", "facility_id", "arrived_at", "specialty"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        stamps = sorted(r[0] for r in batch.select("extracted_at").distinct().collect())
-        if not stamps:
+    def process(markers: DataFrame, batch_id: int) -> None:
+        marker = markers.first()
+        if marker is None:
+            return
+        batch = spark.read.schema(SCHEMAS["arrival_extracts"]).parquet(f"{landing}/batches/{marker['batch']}")
+        stamp = batch.agg(F.max("extracted_at")).first()[0]
+        if stamp is None:
             return
-        prior_ids = _batch_ids(spark, ledger_root, below=batch_id)
-        led = ledger
-        if prior_ids:
-            led = spark.read.parquet(ledger_root).where(F.col("batch_id") == max(prior_ids)).select(*LEDGER_COLUMNS)
-        prior = _read_below(spark, appended_root, batch_id)
-        history = arrivals.select(*cols)
-        if prior is not None:
-            history = history.unionByName(prior.select(*cols))
-        parts = []
-        for stamp in stamps:
-            new = ingest.rows_to_append(batch.where(F.col("extracted_at") == F.lit(stamp)), history.select("encounter_id"))
-            parts.append(new)
-            history = history.unionByName(new.select(*cols))
-            led = backfill(led, history, stamp.date(), stamp).select(*LEDGER_COLUMNS)
-        appended_now = parts[0]
-        for p in parts[1:]:
-            appended_now = appended_now.unionByName(p)
-        appended_now.write.mode("overwrite").parquet(f"{appended_root}/batch_id={batch_id}")
-        led.write.mode("overwrite").parquet(f"{ledger_root}/batch_id={batch_id}")
+        history = arrivals.select(*HISTORY_COLUMNS)
+        before = _written(spark, f"{state}/appended", batch_id)
+        if before is not None:
+            history = history.unionByName(before.select(*HISTORY_COLUMNS))
+        appended = f"{state}/appended/batch_id={batch_id}"
+        ingest.rows_to_append(batch, history.select("encounter_id")).write.mode("overwrite").parquet(appended)
+        history = history.unionByName(spark.read.parquet(appended).select(*HISTORY_COLUMNS))
+        scored = backfill(_ledger_after(spark, ledger, state, batch_id), history, stamp.date(), stamp)
+        scored.where("updated").select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{state}/scored/batch_id={batch_id}")
 
     query = (
-        read_batches(spark, landing).writeStream.foreachBatch(process)
+        spark.readStream.schema("batch string").option("maxFilesPerTrigger", 1).json(f"{landing}/complete")
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -117,24 +121,30 @@ def run_backfill_stream(
     query.awaitTermination()
 
 
-def _batch_ids(spark: SparkSession, root: str, below: int) -> list[int]:
+def _written(spark: SparkSession, root: str, below: int | None) -> DataFrame | None:
+    """What the micro-batches before ``below`` (None: all) wrote under ``root``, if any did."""
     try:
-        ids = spark.read.parquet(root).select("batch_id").distinct().where(F.col("batch_id") < below).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return []
+        rows = spark.read.parquet(root)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
         raise
-    return [r[0] for r in ids]
+    return (rows if below is None else rows.where(F.col("batch_id") < below)).drop("batch_id")
 
 
-def _read_below(spark: SparkSession, root: str, below: int) -> DataFrame | None:
-    if not _batch_ids(spark, root, below):
-        return None
-    return spark.read.parquet(root).where(F.col("batch_id") < below).drop("batch_id")
+def _ledger_after(spark: SparkSession, ledger: DataFrame, state: str, below: int | None) -> DataFrame:
+    """``ledger`` with the rows that the micro-batches before ``below`` scored in place of the open ones."""
+    ledger = ledger.select(*LEDGER_COLUMNS)
+    scored = _written(spark, f"{state}/scored", below)
+    if scored is None:
+        return ledger
+    keys = scored.select(*(F.col(c).alias(f"_{c}") for c in KEY))
+    same = F.col("actual").isNull()
+    for c in KEY:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return ledger.join(keys, same, "left_anti").unionByName(scored.select(*LEDGER_COLUMNS))
 
 
-def final_ledger(spark: SparkSession, state: str) -> DataFrame:
-    """The ledger after the last processed batch."""
-    led = spark.read.parquet(f"{state}/ledger")
-    last = led.agg(F.max("batch_id")).first()[0]
-    return led.where(F.col("batch_id") == last).select(*LEDGER_COLUMNS)
+def final_ledger(spark: SparkSession, state: str, ledger: DataFrame) -> DataFrame:
+    """``ledger`` as all processed batches left it."""
+    return _ledger_after(spark, ledger, state, None)
