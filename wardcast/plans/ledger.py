@@ -16,7 +16,7 @@ from wardcast.operators.series import daily_counts, exclude_category, extend_hor
 from wardcast.plans.arrivals import arrival_history, arrival_series
 from wardcast.session import run_folder
 from wardcast.sources import ingest
-from wardcast.sources.snapshot import read_snapshot, write_snapshot
+from wardcast.sources.snapshot import current_path, read_snapshot, write_snapshot
 from wardcast.sources.tables import LEDGER_COLUMNS, read_table
 
 
@@ -188,17 +188,24 @@ def model_card_parse(spark: SparkSession, base: str) -> DataFrame:
     return lg.parse_cards(read_table(spark, base, "model_cards")).drop("card_path", "doc")
 
 
-def model_registration(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Registry rows for cards not registered yet; the registry is republished with them appended."""
+def model_registration(
+    spark: SparkSession, base: str, root: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Registry rows for cards not registered yet; the registry is republished with them appended.
+
+    A registry that an earlier run published below ``root`` is the one that counts, so a second run
+    adds nothing. The model lies beside its card: ``X_card.json`` describes ``X.bin``.
+    """
     root = root or run_folder(spark, "model_registration")
-    registry = read_table(spark, base, "model_registry")
+    published = current_path(spark, root, "model_registry")
+    registry = spark.read.parquet(published) if published else read_table(spark, base, "model_registry")
     new = lg.new_registry_rows(lg.parse_cards(read_table(spark, base, "model_cards")), registry)
     write_snapshot(new, root, "registry_additions")
     added = read_snapshot(spark, root, "registry_additions")
     full = registry.unionByName(
         added.select(*added.columns, F.lit("model_registration").alias("created_by"), F.lit(None).cast("string").alias("notes"),
-                     F.lit(None).cast("timestamp_ntz").alias("created_at")),
-        allowMissingColumns=True,
+                     F.regexp_replace("card_path", r"_card\.json$", ".bin").alias("model_path"),
+                     F.lit(now or dt.datetime.now()).cast("timestamp_ntz").alias("created_at")),
     )
     write_snapshot(full.select(*registry.columns), root, "model_registry")
     return added
