@@ -70,12 +70,12 @@ class PerfectHash:
 
 
 class _Memo(dict):
-    """Ids of text pieces seen before, packed as 4-byte integers."""
+    """Ids of pieces of text seen before, packed as 4-byte integers."""
 
-    def __init__(self, encode, lead: str = ""):
+    def __init__(self, encode, lead: str | bytes = ""):
         self.encode, self.lead = encode, lead
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str | bytes) -> bytes:
         if len(self) >= MEMO:
             self.clear()
         self[piece] = ids = self.encode(self.lead + piece)
@@ -91,6 +91,7 @@ class Encoder:
         self.keys = sorted(self.ranks, key=self.hash.slot)
         self.ids = [self.ranks[k] for k in self.keys]
         self.first, self.spaced = _Memo(self._encode), _Memo(self._encode, " ")
+        self.merged = _Memo(lambda piece: array("i", self.merge(piece)).tobytes(), b"")
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair with the lowest rank, the leftmost first, until no pair is a token."""
@@ -118,13 +119,15 @@ class Encoder:
 
     def _encode(self, text: str) -> bytes:
         ids = array("i")
-        for match in PRE_TOKEN.finditer(text):
-            piece = match[0].encode()
+        # Letters with or without a space before them are one pre-token.
+        one = text.isascii() and text[text.startswith(" ") :].isalpha()
+        for part in (text,) if one else PRE_TOKEN.findall(text):
+            piece = part.encode()
             slot = self.hash.slot(piece)
             if self.keys[slot] == piece:
                 ids.append(self.ids[slot])
             else:
-                ids.extend(self.merge(piece))
+                ids.frombytes(self.merged[piece])
         return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
