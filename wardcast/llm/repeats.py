@@ -2,13 +2,15 @@
 
 A passage is any string of ``LENGTH`` bytes. Each one belongs to an anchor, the place in it whose
 next bytes have the smallest hash, so equal passages have equal anchors wherever they stand. Only
-anchors that occur in several documents can lead to repeats. Their surroundings meet by the
-anchor's hash, each distinct one once, and a suffix array over them brings equal passages
-together.
+anchors that occur in several documents can lead to repeats. Where all of them have the same
+surroundings, as inside of copied text, the first document holds every passage there. Other
+surroundings, as at the ends of copied text, meet by the anchor's hash, each distinct one once, and
+a suffix array over them brings equal passages together.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,39 +29,52 @@ RAW = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 STEPS = [pow(BASE, GRAM - 1 - k, 1 << 64) for k in range(GRAM)]
 
 
-def anchors_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first passage and number of passages of every anchor in one text."""
+def anchors_of(data: np.ndarray) -> list[np.ndarray]:
+    """For every anchor in one text: its hash, a digest of its surroundings, its first passage, its
+    number of passages, and how far into the first passage it stands."""
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3
+        return [np.zeros(0, np.int64)] * 5
     values = RAW[data]
     n = len(data) - GRAM + 1
     with np.errstate(over="ignore"):
         grams = values[:n] * np.uint64(STEPS[0])
         for k in range(1, GRAM):
             grams += values[k : k + n] * np.uint64(STEPS[k])
-    # 48 bits are enough to tell most anchors apart and leave less to shuffle.
-    grams = (scramble(grams) >> np.uint64(16)).astype(np.int64)
+    grams = scramble(grams)
     wide = LENGTH - GRAM + 1
-    at = np.concatenate([
-        i + np.arange(len(some)) + some.argmin(axis=1)
-        for i in range(0, n - wide + 1, 1 << 16)
-        for some in [np.lib.stride_tricks.sliding_window_view(grams[i : i + (1 << 16) + wide - 1], wide)]
-    ])
+    chunks = []
+    for i in range(0, n - wide + 1, (1 << 16) - wide + 1):
+        # 48 bits tell most anchors apart; the place in the other 16 lets the first of equals win.
+        least = grams[i : i + (1 << 16)] & ~np.uint64(0xFFFF)
+        least |= np.arange(len(least), dtype=np.uint64)
+        seen = 1
+        while seen < wide:
+            more = min(seen, wide - seen)
+            least = np.minimum(least[:-more], least[more:])
+            seen += more
+        chunks.append((least & np.uint64(0xFFFF)).astype(np.int64) + i)
+    at = np.concatenate(chunks)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return grams[at[first]], first, np.diff(first, append=len(at))
+    count = np.diff(first, append=len(at))
+    digest = count.astype(np.uint64)
+    with np.errstate(over="ignore"):
+        for start in (first, first + count - 1):  # these two passages cover the surroundings
+            for k in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+                digest = scramble(digest * np.uint64(BASE) + grams[start + k])
+    return [(grams[at[first]] >> np.uint64(16)).astype(np.int64), digest.view(np.int64), first, count, at[first] - first]
 
 
 def anchors(text: Column) -> Column:
-    """All anchors of whole texts, as ``array<struct<hash, first, count>>``."""
+    """All anchors of whole texts, as ``array<struct<hash, around, first, count, lead>>``."""
 
-    @F.arrow_udf("array<struct<hash: long, first: int, count: int>>")
+    @F.arrow_udf("array<struct<hash: long, around: long, first: int, count: int, lead: int>>")
     def found(texts: pa.Array) -> pa.Array:
         data, bounds = text_bytes(texts)
         each = [anchors_of(data[i:j]) for i, j in zip(bounds, bounds[1:])]
         ends = np.cumsum([0, *(len(a[0]) for a in each)], dtype=np.int32)
-        hashes, first, count = (np.concatenate([*(a[k] for a in each), np.zeros(0, np.int64)]) for k in range(3))
-        columns = [pa.array(hashes, pa.int64()), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, ["hash", "first", "count"]))
+        names = {"hash": np.int64, "around": np.int64, "first": np.int32, "count": np.int32, "lead": np.int32}
+        columns = [pa.array(np.concatenate([*(a[k] for a in each), np.zeros(0, np.int64)]).astype(t)) for k, t in enumerate(names.values())]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, list(names)))
 
     return found(text)
 
@@ -91,15 +106,31 @@ def earliest(surroundings: list[bytes], owners: list[int]) -> list[list[int]]:
     return result
 
 
+def _sides(anchor: int, passage: bytes, lead: int) -> list[tuple[int, bool, bytes]]:
+    """The anchor with half of a passage's other bytes before it, and with half of them behind it.
+
+    Every passage holds one of the two, so surroundings that share neither share no passage.
+    """
+    half = (LENGTH - GRAM) // 2
+    before, behind = passage[max(0, lead - half) : lead + GRAM], passage[lead : lead + GRAM + half]
+    return [(anchor, side, s) for side, s in ((False, before), (True, behind)) if len(s) == GRAM + half]
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``earliest`` over rows (``hash, around, owner``) in order of the hash, whole hashes at a time."""
-    rows: list[tuple[int, bytes, int]] = []
+    """``earliest`` over rows (``hash, around, passage, lead, owner``) in order of the hash, whole
+    hashes at a time."""
+    rows: list[tuple[int, int, bytes, int, int]] = []
     size = 0
 
     def done() -> pa.RecordBatch:
-        found = earliest([r[1] for r in rows], [r[2] for r in rows])
+        sides = [_sides(r[0], r[2], r[3]) for r in rows]
+        often = Counter(s for both in sides for s in both)
+        found = [[r[4]] * (len(r[2]) - LENGTH + 1) for r in rows]
+        some = [k for k, both in enumerate(sides) if any(often[s] > 1 for s in both)]
+        for k, owners in zip(some, earliest([rows[k][2] for k in some], [rows[k][4] for k in some]), strict=True):
+            found[k] = owners
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
             ["hash", "around", "owners"],
         )
 
@@ -109,13 +140,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield done()
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[1])
+            size += len(row[2])
     if rows:
         yield done()
 
 
-def cut(text: Column, starts: Column) -> Column:
-    """``struct<kept, n_removed, n_spans>``: the bytes of a text without the passages at ``starts``."""
+def cut(text: Column, passages: Column) -> Column:
+    """``struct<kept, n_removed, n_spans>``: the bytes of a text without ``passages``, given as
+    runs (``first, count``) of passages that start one byte after another."""
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def rest(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -125,16 +157,16 @@ def cut(text: Column, starts: Column) -> Column:
             own = data[i:j]
             change = np.zeros(len(own) + 1, np.int64)
             if found.is_valid and len(found.values):
-                at = found.values.to_numpy()
-                np.add.at(change, at, 1)
-                np.add.at(change, at + LENGTH, -1)
+                first, count = (found.values.field(c).to_numpy() for c in ("first", "count"))
+                np.add.at(change, first, 1)
+                np.add.at(change, first + count + LENGTH - 1, -1)
             gone = np.cumsum(change[:-1]) > 0
             kept.append(own[~gone].tobytes())
             removed.append(int(gone.sum()))
             spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    return rest(text, starts)
+    return rest(text, passages)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,29 +187,43 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     ).withColumn("mark", F.xxhash64("text"))  # tells rows with one id and different texts apart
-    spots = rows.filter("doc_id is not null").select("doc_id", "mark", F.explode(anchors(F.col("text"))).alias("a")).select("doc_id", "mark", "a.*")
+    text_key = ["doc_id", "mark"]
+    spots = rows.filter("doc_id is not null").select(*text_key, F.explode(anchors(F.col("text"))).alias("a")).select(*text_key, "a.*")
     shared = stored(
-        spots.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("hash"), "shared"
+        spots.groupBy("hash")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("around").alias("one"), F.max("around").alias("other"))
+        .filter("low < high").select("hash", "low", (F.col("one") != F.col("other")).alias("mixed")),
+        "shared",
+    )
+    found = stored(
+        spots.join(shared, "hash").filter("mixed or doc_id > low").groupBy(*text_key).agg(
+            F.collect_list(F.when(~F.col("mixed"), F.struct("first", "count"))).alias("copied"),
+            F.collect_list(F.when(F.col("mixed"), F.struct("hash", "around", "first", "count", "lead"))).alias("unclear"),
+        ),
+        "found",
     )
-    by_document = spots.join(shared, "hash").groupBy("doc_id", "mark").agg(F.collect_set(F.struct("hash", "first", "count")).alias("spots"))
-    whole = F.col("text").cast("binary")
-    around = F.transform("spots", lambda s: F.struct(s["hash"].alias("hash"), s["first"].alias("first"), F.substring(whole, s["first"] + 1, s["count"] + LENGTH - 1).alias("around")))
-    surroundings = stored(
-        rows.join(by_document, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"])
-        .select("doc_id", "mark", F.explode(around).alias("s")).select("doc_id", "mark", "s.*"),
-        "surroundings",
+
+    unclear = found.filter(F.size("unclear") > 0)
+    passage = F.substring(F.col("text").cast("binary"), F.col("s.first") + 1, F.col("s.count") + LENGTH - 1)
+    distinct = (
+        rows.join(unclear, text_key).select("doc_id", "text", F.explode("unclear").alias("s"))
+        .select("s.hash", "s.around", passage.alias("passage"), "s.lead", "doc_id")
+        .groupBy("hash", "around").agg(F.first("passage").alias("passage"), F.first("lead").alias("lead"), F.min("doc_id").alias("owner"))
     )
-    distinct = surroundings.groupBy("hash", "around").agg(F.min("doc_id").alias("owner"))
     owners = stored(
-        distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compared, "hash long, around binary, owners array<long>"), "owners"
+        distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compared, "hash long, around long, owners array<long>"), "owners"
     )
     places = F.filter(F.sequence(F.lit(0), F.size("owners") - 1), lambda i: F.get("owners", i) < F.col("doc_id"))
-    starts = (
-        surroundings.join(owners, ["hash", "around"])
-        .select("doc_id", "mark", F.transform(places, lambda i: i + F.col("first")).alias("starts")).filter(F.size("starts") > 0)
-        .groupBy("doc_id", "mark").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    others = (
+        unclear.select(*text_key, F.explode("unclear").alias("s")).select(*text_key, "s.hash", "s.around", "s.first")
+        .join(owners, ["hash", "around"])
+        .select(*text_key, F.transform(places, lambda i: F.struct((i + F.col("first")).alias("first"), F.lit(1).alias("count"))).alias("some"))
+        .filter(F.size("some") > 0).groupBy(*text_key).agg(F.flatten(F.collect_list("some")).alias("others"))
     )
+    none = F.array().cast("array<struct<first: int, count: int>>")
+    passages = F.concat(F.coalesce("copied", none), F.coalesce("others", none))
     return (
-        rows.join(starts, ["doc_id", "mark"], "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut(F.col("text"), F.col("starts")).alias("c"))
+        rows.join(found.select(*text_key, "copied"), text_key, "left").join(others, text_key, "left")
+        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut(F.col("text"), passages).alias("c"))
         .select("doc_id", "n_bytes", "c.*")
     )
