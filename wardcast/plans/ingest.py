@@ -68,6 +68,11 @@ def ingest_extracts(spark: SparkSession, arrivals: DataFrame, extracts: DataFram
     return written.select(*APPEND_COLUMNS)
 
 
+def appended_arrivals(spark: SparkSession, state: str) -> DataFrame:
+    """All rows that loads with this ``state`` have appended so far."""
+    return _appended(spark, state).select(*APPEND_COLUMNS)
+
+
 def arrivals_ingest(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Nightly insert-only load: append encounters not stored yet, from their earliest valid batch."""
     state = state or run_folder(spark, "arrivals_ingest")
