@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import (
-    bpe, exact_dedup, mixing, near_dedup, quality, repeats, spot_signatures, token_counts, toxicity, url_filter,
+    bpe, exact_dedup, mixing, near_dedup, periodic_runs as runs, quality, repeats, spot_signatures, token_counts, top_matches, toxicity, url_filter,
 )
 from wardcast.llm.labels import training_fold
 from wardcast.sources.tables import table_path
@@ -101,3 +101,26 @@ def judged_pages(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words a weighted mix of sources takes of each document."""
     return mixing.plan_mix(_read(spark, base, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs each document has, the one with the most periods, and digests of all runs and
+    of the text without their repeats."""
+    found = docs.select("doc_id", runs.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"] / r["period"], r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one, by inner products of components in 1/1024."""
+    rows = _read(spark, base, "embeddings")
+    x = F.col("embedding").cast("array<double>")
+    usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    vectors = rows.filter(usable).select("vec_id", F.transform(x, lambda c: F.floor(1024 * c)).alias("vector"))
+    found = top_matches.top_matches(vectors, F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

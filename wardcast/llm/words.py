@@ -7,6 +7,7 @@ code runs for a single word. Work goes in pieces of bounded size, cut between wo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -30,15 +31,16 @@ def _kinds(split_classes: bool) -> np.ndarray:
     return kinds
 
 
-def _byte_values() -> np.ndarray:
-    """A random odd or even number for each byte; capital and small letters A-Z share one."""
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A random odd or even number for each byte; with ``fold_case``, A-Z share those of a-z."""
     values = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if fold_case:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     return values
 
 
 KINDS = {False: _kinds(False), True: _kinds(True)}
-VALUES = _byte_values()
+VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 
 
 @lru_cache(maxsize=2)
@@ -63,7 +65,7 @@ def scramble(h: np.ndarray) -> np.ndarray:
 
 class Words(NamedTuple):
     data: np.ndarray  # all texts as UTF-8 bytes
-    hashes: np.ndarray  # uint64, letters A-Z taken as a-z
+    hashes: np.ndarray  # uint64
     starts: np.ndarray  # byte positions in data
     ends: np.ndarray
     rows: np.ndarray  # words of text i: rows[i] to rows[i + 1]
@@ -79,9 +81,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, split_classes: bool = False) -> Words:
+def split_words(texts: pa.Array, split_classes: bool = False, fold_case: bool = True) -> Words:
     """Words between ASCII white space; with ``split_classes`` also cut where letters, digits and
-    other characters meet."""
+    other characters meet. With ``fold_case``, words that differ only in A-Z and a-z share a hash."""
     data, bounds = text_bytes(texts)
     kinds = KINDS[split_classes]
     first = np.unique(bounds[:-1])
@@ -107,7 +109,7 @@ def split_words(texts: pa.Array, split_classes: bool = False) -> Words:
         power, inverse = _powers(1 << max(PIECE + 4096, len(piece)).bit_length())
         with np.errstate(over="ignore"):
             sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(VALUES[piece] * power[: len(piece)], out=sums[1:])
+            np.cumsum(VALUES[fold_case][piece] * power[: len(piece)], out=sums[1:])
             hashes = scramble((sums[ends] - sums[starts]) * inverse[starts])
         found.append((hashes, starts + at, ends + at))
         at = end
@@ -125,3 +127,13 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
         for i in range(n):
             run = run * np.uint64(BASE) + hashes[i : len(hashes) - n + 1 + i]
     return np.unique(scramble(run).view(np.int64))
+
+
+def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+    """``texts`` in turn, in slices of about ``most`` bytes; a longer text has a slice of its own."""
+    sizes = np.diff(text_bytes(texts)[1])
+    at = 0
+    while at < len(texts):
+        n = max(1, int(np.searchsorted(np.cumsum(sizes[at : at + 10_000]), most, "right")))
+        yield texts.slice(at, n)
+        at += n
