@@ -68,3 +68,27 @@ def test_cache_grows_by_new_contents_only(spark, odd_docs, words, tmp_path):
     assert got.filter("doc_id = 99").first().n_tokens == 77
     stored = spark.read.parquet(cache)
     assert stored.count() == stored.select("content").distinct().count()
+
+
+def test_other_tokenizers_count_whole_texts(odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = {r.doc_id: r.text or "" for r in odd_docs.filter("doc_id is not null").collect()}
+    counts = {r.doc_id: r.n_tokens for r in token_counts.cached_counts(odd_docs, path).collect() if r.doc_id is not None}
+    assert counts == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in texts.items()}
+
+
+def test_texts_longer_than_a_piece(spark, ranks, words):
+    texts = ["word other, words! " * 200_000, " lead and  two spaces" * 60_000, "ab" * 600_000, "déjà vu\n" * 150_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = docs.select("doc_id", "text", bpe.encode(docs.text, ranks).alias("ids"))
+    with open(ranks, "rb") as f:
+        own = bpe.encoder(f.read())
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    for r in ids.withColumn("back", bpe.decode(ids.ids, ranks)).collect():
+        assert bytes(r.back).decode() == r.text
+        if r.doc_id != 2:
+            assert r.ids == library.encode_ordinary(r.text)
+    counts = {r.doc_id: r.n_tokens for r in token_counts.cached_counts(docs, words).collect()}
+    counter = Tokenizer.from_file(words)
+    assert counts == {i: len(counter.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}

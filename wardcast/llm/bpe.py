@@ -11,20 +11,24 @@ import base64
 import heapq
 from array import array
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.llm.words import between_spaces, slices
+
 #: How texts are cut before merging; white space is spelled out so that it means Unicode's.
 _WS = r"\t-\r \x85\xa0  -     　"
 PRE_TOKEN = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+"
 )
 #: A space between other white space: there, words can't be looked at one by one.
-_JOINED = regex.compile(rf"  |[{_WS}] [{_WS}]")
-MEMO = 1_000_000
+_JOINED = rf"  |[{_WS}] [{_WS}]"
+MEMO, LONGEST = 1 << 19, 32  # pieces remembered at a time, and their most characters: below 100 MB a memo
 
 
 class PerfectHash:
@@ -76,9 +80,11 @@ class _Memo(dict):
         self.encode, self.lead = encode, lead
 
     def __missing__(self, piece: str | bytes) -> bytes:
-        if len(self) >= MEMO:
-            self.clear()
-        self[piece] = ids = self.encode(self.lead + piece)
+        ids = self.encode(self.lead + piece)
+        if len(piece) <= LONGEST:
+            if len(self) >= MEMO:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -86,18 +92,20 @@ class Encoder:
     def __init__(self, ranks: bytes, seeds: array | None = None):
         """``ranks``: lines of a token in base64 and its id; ``seeds``: of its perfect hash."""
         self.ranks = {base64.b64decode(t): int(i) for t, i in (line.split() for line in ranks.splitlines() if line)}
-        self.tokens = dict(zip(self.ranks.values(), self.ranks, strict=True))
+        by_id = {i: token for token, i in self.ranks.items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.large_binary())
+        self.pairs = [[self.ranks.get(bytes((a, b))) for b in range(256)] for a in range(256)]
         self.hash = PerfectHash(list(self.ranks), seeds)
         self.keys = sorted(self.ranks, key=self.hash.slot)
-        self.ids = [self.ranks[k] for k in self.keys]
+        self.ids = [array("i", [self.ranks[k]]).tobytes() for k in self.keys]
         self.first, self.spaced = _Memo(self._encode), _Memo(self._encode, " ")
         self.merged = _Memo(lambda piece: array("i", self.merge(piece)).tobytes(), b"")
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair with the lowest rank, the leftmost first, until no pair is a token."""
-        rank, n = self.ranks.get, len(piece)
+        rank, pairs, n = self.ranks.get, self.pairs, len(piece)
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that begins here
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        heap = [(r, i, i + 2) for i, (a, b) in enumerate(zip(piece, piece[1:], strict=False)) if (r := pairs[a][b]) is not None]
         heapq.heapify(heap)
         while heap:
             _, i, stop = heapq.heappop(heap)
@@ -117,28 +125,38 @@ class Encoder:
             i = end[i]
         return ids
 
+    def _whole(self, piece: bytes) -> bytes:
+        slot = self.hash.slot(piece)
+        return self.ids[slot] if self.keys[slot] == piece else self.merged[piece]
+
     def _encode(self, text: str) -> bytes:
-        ids = array("i")
         # Letters with or without a space before them are one pre-token.
-        one = text.isascii() and text[text.startswith(" ") :].isalpha()
-        for part in (text,) if one else PRE_TOKEN.findall(text):
-            piece = part.encode()
-            slot = self.hash.slot(piece)
-            if self.keys[slot] == piece:
-                ids.append(self.ids[slot])
-            else:
-                ids.frombytes(self.merged[piece])
-        return ids.tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, as 4-byte integers."""
-        if _JOINED.search(text):
-            return self._encode(text)
-        head, *rest = text.split(" ")
-        return self.first[head] + b"".join(map(self.spaced.__getitem__, rest))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        if text.isascii() and text[text.startswith(" ") :].isalpha():
+            return self._whole(text.encode())
+        return b"".join(self._whole(found[0].encode()) for found in PRE_TOKEN.finditer(text))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct word is encoded once."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        joined = pc.match_substring_regex(texts, _JOINED)
+        words, codes, starts = between_spaces(pc.if_else(joined, "", texts))
+        # The first word has no space before it, and a text with other white space is taken whole.
+        heads = [self.first[words[code]] for code in codes[starts[:-1]]]
+        for i in np.flatnonzero(joined):
+            heads[i] = self._encode(texts[int(i)].as_py())
+        codes[starts[:-1]] = len(words) + np.arange(len(texts))
+        ids = pa.array([*map(self.spaced.__getitem__, words), *heads], pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[starts] // 4 if len(texts) else np.zeros(1, np.int64)
+        buffer = ids.buffers()[2] if len(texts) else None
+        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, buffer or pa.py_buffer(b"")])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, one after another in a buffer that all lists share."""
+        tokens = self.tokens.take(lists.flatten())
+        ends = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
+        offsets = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset :][ends] if len(tokens) else np.zeros(len(ends), np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets), tokens.buffers()[2]]).cast(pa.binary())
 
 
 _ENCODERS: dict[bytes, Encoder] = {}
@@ -166,11 +184,7 @@ def encode(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         own = encoder(ranks, seeds)
-        packed, ends = bytearray(), array("i", [0])
-        for t in texts:
-            packed += own.encode(t.as_py() or "")
-            ends.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), pa.Array.from_buffers(pa.int32(), len(packed) // 4, [None, pa.py_buffer(bytes(packed))]))
+        return pa.concat_arrays([own.encode(part) for part in slices(texts)] or [own.encode(texts)])
 
     return ids(text)
 
@@ -181,7 +195,6 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        own = encoder(ranks, seeds)
-        return pa.array([own.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
+        return encoder(ranks, seeds).decode(lists)
 
     return text(ids)

@@ -7,6 +7,7 @@ contents are found by a join, counted once for each distinct digest, and appende
 from __future__ import annotations
 
 import hashlib
+import json
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wardcast.llm.words import between_spaces, slices
 from wardcast.session import run_folder
 
 CACHE = "content binary, tokenizer string, n_tokens long"
-MEMO = 1_000_000
+MEMO, LONGEST = 1 << 18, 64  # words remembered at a time, and their most characters: about 40 MB
 BATCH = 2_000
+#: How wordwise tokenizers cut texts.
+WORDWISE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _COUNTERS: dict[str, "WordCounter"] = {}
 
 
@@ -56,30 +60,47 @@ class WordCounter:
                 for word, tail in parts[stem]:
                     self.seen[word] = n + tail
 
-    def count(self, texts: list[str]) -> list[int]:
-        split = [t.split(" ") for t in texts]
-        new = {w for words in split for w in words if w not in self.seen}
+    def count(self, texts: pa.Array) -> np.ndarray:
+        words, codes, starts = between_spaces(texts)
+        new = {w for w in words if w not in self.seen}
         if len(self.seen) + len(new) > MEMO:
             self.seen.clear()
-            new = {w for words in split for w in words}
+            new = set(words)
         self.learn(new)
-        return [sum(map(self.seen.__getitem__, words)) for words in split]
+        counts = np.array([self.seen[w] for w in words], np.int64)
+        for w in new:
+            if len(w) > LONGEST:
+                del self.seen[w]
+        return np.add.reduceat(counts[codes], starts[:-1])
+
+
+def is_wordwise(definition: str) -> bool:
+    """Whether a tokenizer drops white space and ends its words there, so that words can be counted
+    one by one. Others count whole texts."""
+    parts = json.loads(definition)
+    cut = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    lowers = {"type": "Lowercase"} in ((parts.get("normalizer") or {}).get("normalizers") or [])
+    return lowers and cut.get("pattern", {}).get("Regex") == WORDWISE and cut.get("behavior") == "Removed" and cut.get("invert") is True
 
 
 def count_tokens(text: Column, tokenizer_file: str) -> Column:
-    """Tokens of each normalised text, without begin or end tokens."""
+    """Tokens of each text, without begin or end tokens. For a wordwise tokenizer, the text must be
+    ``normalised``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    key = hashlib.sha256(definition.encode()).hexdigest()
+    key, wordwise = hashlib.sha256(definition.encode()).hexdigest(), is_wordwise(definition)
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
         if key not in _COUNTERS:
             _COUNTERS[key] = WordCounter(definition)
-        counts = np.zeros(len(texts), np.int64)
-        for i in range(0, len(texts), 500):
-            counts[i : i + 500] = _COUNTERS[key].count(texts.slice(i, 500).to_pylist())
-        return pa.array(counts)
+        own, counts = _COUNTERS[key], [np.zeros(0, np.int64)]
+        for part in slices(texts):
+            if wordwise:
+                counts.append(own.count(part))
+            else:
+                counts.append(np.array([len(e) for e in own.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]))
+        return pa.array(np.concatenate(counts), pa.int64())
 
     return tokens(text)
 
@@ -96,7 +117,8 @@ def cached_counts(
     spark = docs.sparkSession
     cache = cache or run_folder(spark, "token-counts")
     with open(tokenizer_file, "rb") as f:
-        version = hashlib.sha256(f.read()).hexdigest()
+        definition = f.read()
+    version = hashlib.sha256(definition).hexdigest()
 
     def stored() -> DataFrame:
         try:
@@ -108,7 +130,9 @@ def cached_counts(
         return rows.filter(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
     size = F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("long")
-    rows = docs.select(F.col(id_col).alias("doc_id"), size.alias("n_bytes"), normalised(F.col(text_col)).alias("text"))
+    plain = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = normalised(F.col(text_col)) if is_wordwise(definition.decode()) else plain
+    rows = docs.select(F.col(id_col).alias("doc_id"), size.alias("n_bytes"), text.alias("text"))
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
     new = rows.select("content", "text").join(stored(), "content", "left_anti").dropDuplicates(["content"])
     new.select("content", F.lit(version).alias("tokenizer"), count_tokens(F.col("text"), tokenizer_file).alias("n_tokens")).write.mode("append").parquet(cache)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -137,3 +138,11 @@ def slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
         n = max(1, int(np.searchsorted(np.cumsum(sizes[at : at + 10_000]), most, "right")))
         yield texts.slice(at, n)
         at += n
+
+
+def between_spaces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """What lies between single spaces: the distinct words, the number of each word in turn, and
+    where each text begins among them, with the end last. An empty text has one empty word."""
+    lists = pc.split_pattern(texts, " ")
+    coded = lists.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), np.array(coded.indices, np.int64), np.asarray(lists.offsets)
