@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
@@ -66,6 +66,23 @@ def volume_features(
     )
 
 
+def features_as_of(matrix: DataFrame, first_origin, horizon: int = 7) -> DataFrame:
+    """Feature rows as they stood on each morning a day was forecast from.
+
+    A day is forecast from ``horizon`` mornings, its own being ``horizon_days`` 1. Arrivals from
+    that morning (``origin``) on were unknown then, so features that need them are missing. Origins
+    are the days of the series from ``first_origin`` on. ``week_before`` keeps the arrivals seven
+    days earlier.
+    """
+    ahead = F.col("horizon_days")
+    known = {f"lag_{k}d": ahead <= k for k in (1, 2, 7, 14)}
+    known |= dict.fromkeys(("past_mean_7d", "past_mean_28d", "past_std_7d"), ahead == 1)
+    first = F.min("date").over(Window.partitionBy("facility_id"))
+    rows = matrix.select("*", first.alias("_first"), F.col("lag_7d").alias("week_before"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_days"))
+    rows = rows.withColumn("origin", F.date_sub("date", ahead - 1)).where((F.col("origin") >= F.lit(first_origin)) & (F.col("origin") >= F.col("_first")))
+    return rows.withColumns({c: F.when(seen, F.col(c)) for c, seen in known.items()}).drop("_first")
+
+
 def revenue_feature_names(segment: str) -> list[str]:
     """Shared features followed by the segment's own lags and past means."""
     own = []
@@ -79,7 +96,7 @@ def revenue_features_wide(panel: DataFrame, facilities: DataFrame, weather: Data
 
     Columns a segment does not use are still computed (one window pass serves all segments);
     ``revenue_features_long`` keeps each segment's own. Outpatient keeps only days with
-    revenue, removed after the lags were taken.
+    revenue, removed after the lags were taken, and future days, whose total is missing.
     """
     keys = ["facility_id", "segment"]
     rows = add_holiday_flags(panel, holidays)
@@ -110,7 +127,7 @@ def revenue_features_wide(panel: DataFrame, facilities: DataFrame, weather: Data
     active = F.lit(False)
     for s in settings.ACTIVE_DAY_SEGMENTS:
         active = active | (F.col("segment") == s)
-    return wide.where(~active | (F.col("target") > 0))
+    return wide.where(~active | (F.col("target") > 0) | F.col("target").isNull())
 
 
 def revenue_features_long(wide: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:

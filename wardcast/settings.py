@@ -34,6 +34,7 @@ WEATHER_AHEAD_DAYS = 10
 # Chronological split cutoffs (train end, validation end).
 VOLUME_V1_CUTOFFS = (dt.date(2025, 12, 31), dt.date(2026, 2, 28))
 VOLUME_V2_CUTOFFS = (dt.date(2026, 3, 20), dt.date(2026, 4, 3))
+REVENUE_START = dt.date(2024, 1, 1)  # first day of the revenue models' training period
 REVENUE_CUTOFFS = (dt.date(2026, 1, 20), dt.date(2026, 2, 20))
 
 # Encounter types that are modelled, mapped to segment codes (compared exactly as stored).

@@ -59,6 +59,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("model_name", _S), ("model_version", _S), ("forecast", _MONEY), ("lower_bound", _MONEY),
         ("upper_bound", _MONEY), ("features_used", _S), ("features_hash", _S), ("generated_at", _TS),
     ),
+    "revenue_ledger": _schema(
+        ("facility_id", _L), ("segment", _S), ("target_date", _DATE), ("horizon_days", _I), ("model_version", _S),
+        ("forecast", _MONEY), ("lower_bound", _MONEY), ("upper_bound", _MONEY), ("generated_at", _TS),
+        ("actual", _MONEY), ("abs_error", _MONEY), ("pct_error", T.DecimalType(7, 3)), ("actual_updated_at", _TS),
+    ),
     "model_registry": _schema(
         ("id", _L), ("model_name", _S), ("version", _S), ("description", _S), ("category", _S),
         ("algorithm", _S), ("model_path", _S), ("card_path", _S), ("train_start", _DATE),

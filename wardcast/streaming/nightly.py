@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcast.operators.ledger import KEY
 from wardcast.sources import ingest
+from wardcast.sources.snapshot import current_path, read_snapshot, write_snapshot
 from wardcast.sources.tables import LEDGER_COLUMNS, SCHEMAS
 
 HISTORY_COLUMNS = ["encounter_id", "facility_id", "arrived_at", "specialty"]
@@ -47,12 +48,21 @@ def daily_counts_stream(stream: DataFrame, late_days: int = 7) -> DataFrame:
 def run_daily_counts(spark: SparkSession, landing: str, checkpoint: str, table: str, late_days: int = 7) -> None:
     """Run the daily arrival count over everything landed so far (available-now trigger).
 
-    Each micro-batch upserts its per-day increments under its batch id in ``table``.
+    Each micro-batch adds its counts to the daily table, which holds one row per facility and day
+    and is published anew. The table knows its last batch, so a batch replayed after a restart is
+    not added twice.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         inc = batch.groupBy("facility_id", F.to_date("arrived_at").alias("date")).agg(F.count(F.lit(1)).alias("arrivals"))
-        inc.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        published = current_path(batch.sparkSession, table, "daily")
+        if published:
+            held = batch.sparkSession.read.parquet(published)
+            last = held.agg(F.max("batch_id")).first()[0]
+            if last is not None and last >= batch_id:
+                return
+            inc = held.drop("batch_id").unionByName(inc).groupBy("facility_id", "date").agg(F.sum("arrivals").alias("arrivals"))
+        write_snapshot(inc.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, "daily")
 
     query = (
         daily_counts_stream(read_batches(spark, landing), late_days)
@@ -65,9 +75,8 @@ def run_daily_counts(spark: SparkSession, landing: str, checkpoint: str, table:
 
 
 def daily_table(spark: SparkSession, table: str) -> DataFrame:
-    """The daily table: per (facility_id, date) the sum of the increments of all batches."""
-    inc = spark.read.parquet(table)
-    return inc.groupBy("facility_id", "date").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
+    """The daily table as last published: arrivals per facility and day."""
+    return read_snapshot(spark, table, "daily").drop("batch_id")
 
 
 def land_batch(batch: DataFrame, landing: str, name: str) -> None:
