@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.operators.series import date_spine
+from wardcast.session import stored
 
 
 def coverage(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
@@ -29,23 +30,15 @@ def coverage(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: non-null count, percent filled (1 decimal) and exact distinct non-null values,
     ranked by fill rate (ties by name)."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    long = wide.select(
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"), F.col(f"_d{i}").alias("distinct_values"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("p"),
-    ).select("_n", "p.*")
+    # Pairs of column and value are counted where they are read; only distinct ones are shuffled.
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+    counts = df.select(pairs).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    long = counts.groupBy("column_name").agg(
+        F.sum("n").alias("_n"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    long = names.join(long, "column_name", "left").fillna(0, subset=["_n", "non_null", "distinct_values"])
     pct = F.round(F.try_divide(F.col("non_null") * 100.0, F.col("_n")), 1)
     ranked = long.withColumn("pct_filled", pct)
     w = Window.orderBy(F.desc_nulls_last("pct_filled"), F.asc("column_name"))
@@ -54,6 +47,28 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys, median``: the exact median of each group, without one task holding a group's values.
+
+    A sketch first names a narrow range around the middle; only the values within it are put in
+    order, after counting the ones below.
+    """
+    rows = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    around = F.percentile_approx("v", [0.49, 0.51], 10_000)
+    middle = rows.groupBy(*keys).agg(F.count("*").alias("n"), around.alias("around"))
+    low, high = F.col("around")[0], F.col("around")[1]
+    # All values below the range count as one.
+    near = rows.join(middle, list(keys)).where(F.col("v") <= high).withColumn("v", F.when(F.col("v") >= low, F.col("v")))
+    counts = near.groupBy(*keys, "n", "v").agg(F.count("*").alias("held"))
+    upto = F.sum("held").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("v")))
+    places = counts.withColumn("upto", upto)
+    first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("held") < place)
+    return places.groupBy(*keys).agg(
+        (F.max(F.when(holds(first), F.col("v"))) * 0.5 + F.max(F.when(holds(second), F.col("v"))) * 0.5).alias("median")
+    )
+
+
 def describe(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count, NULL count, mean, sample std, min, exact quartiles and max of a daily series."""
     v = F.col(value).cast("double")
@@ -129,16 +144,18 @@ def category_day_matrix(
     """Rows per (keys, date, category) over each key's last ``days`` days, zero-filled across the
     observed dates and categories of that key; NULL categories are dropped.
 
-    The window is ``ts >= max(ts) - days`` at timestamp precision.
+    The window is ``ts >= max(ts) - days`` at timestamp precision. Where the earliest window begins
+    is found first and pushed into the scan, and the counts are stored before the grid is built.
     """
-    latest = facts.groupBy(*keys).agg(F.max(ts).alias("_latest"))
+    latest = stored(facts.groupBy(*keys).agg(F.max(ts).alias("_latest")), "latest_rows")
+    start = latest.agg(F.min(F.col("_latest") - F.expr(f"INTERVAL {int(days)} DAYS"))).first()[0]
     recent = (
-        facts.join(latest, list(keys))
+        facts.where(F.col(ts) >= F.lit(start).cast(facts.schema[ts].dataType)).join(latest, list(keys))
         .where(F.col(ts) >= F.col("_latest") - F.expr(f"INTERVAL {int(days)} DAYS"))
         .where(F.col(category).isNotNull())
         .select(*keys, F.to_date(ts).alias("date"), F.col(category))
     )
-    counts = recent.groupBy(*keys, "date", category).agg(F.count(F.lit(1)).alias("rows"))
+    counts = stored(recent.groupBy(*keys, "date", category).agg(F.count(F.lit(1)).alias("rows")), "category_days")
     dates = counts.select(*keys, "date").distinct()
     cats = counts.select(*keys, category).distinct()
     grid = dates.join(cats, list(keys))

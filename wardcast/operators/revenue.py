@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
-from wardcast.operators.series import date_spine
+from wardcast.operators.series import date_spine, densify
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -57,8 +57,7 @@ def daily_revenue(items: DataFrame, groups: Sequence[str] = settings.REVENUE_GRO
         F.count(F.lit(1)).alias("encounters"),
         F.sum("items").alias("items"),
     )
-    spine = date_spine(facility_bounds(items), ["facility_id"])
-    out = spine.join(daily, ["facility_id", "date"], "left")
+    out = densify(daily, ["facility_id"], [*money, "encounters", "items"], fill=None)
     out = out.fillna(0, subset=["encounters", "items"])
     for c in money:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM))

@@ -52,9 +52,14 @@ def densify(
     (keys, first, last) overrides the range, e.g. a range taken before a filter.
     """
     if bounds is None:
-        bounds = daily.groupBy(*keys).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    spine = date_spine(bounds, keys)
-    out = spine.join(daily, [*keys, "date"], "left")
+        # Each row also stands for the empty days up to the next one, so the rows are read once.
+        following = F.lead("date").over(series_window(keys))
+        days = F.when(following > F.col("date"), F.sequence("date", F.date_sub(following, 1))).otherwise(F.array("date"))
+        rows = daily.where(F.col("date").isNotNull()).select(*keys, F.col("date").alias("_own"), *measures, days.alias("_days"))
+        rows = rows.select(*keys, "_own", *measures, F.explode("_days").alias("date"))
+        out = rows.select(*keys, "date", *[F.when(F.col("date") == F.col("_own"), F.col(m)).alias(m) for m in measures])
+    else:
+        out = date_spine(bounds, keys).join(daily, [*keys, "date"], "left")
     if fill is not None:
         out = out.fillna(fill, subset=list(measures))
     return out.select(*keys, "date", *measures)
@@ -102,13 +107,15 @@ def trailing_mean(col: str, n: int, keys: Sequence[str], order: str = "date") ->
 
 def fill_forward_backward(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: str = "date") -> DataFrame:
     """Fill each column with the latest earlier non-null value in its series, else the earliest
-    later one. Only rows of ``df`` seed the fill."""
-    w = series_window(keys, order)
-    fwd = w.rowsBetween(Window.unboundedPreceding, 0)
-    bwd = w.rowsBetween(0, Window.unboundedFollowing)
+    later one. Only rows of ``df`` seed the fill.
+
+    The later value comes from a running frame over descending dates: a frame up to the end would
+    be gone through anew for every row."""
+    fwd = series_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
     return df.select(
         *[c for c in df.columns if c not in cols],
-        *[F.coalesce(F.last(c, True).over(fwd), F.first(c, True).over(bwd)).alias(c) for c in cols],
+        *[F.coalesce(F.last(c, True).over(fwd), F.last(c, True).over(bwd)).alias(c) for c in cols],
     ).select(*df.columns)
 
 

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.functions.calendar import day_type, holiday_calendar
 from wardcast.functions.stats import mape_pct, mean_abs, rmse
 from wardcast.operators import ledger as lg
-from wardcast.operators.profile import weekday_name
+from wardcast.operators.profile import exact_median, weekday_name
 from wardcast.operators.series import daily_counts, exclude_category, extend_horizon, horizon_rows, lag_col
 from wardcast.plans.arrivals import arrival_history, arrival_series
-from wardcast.session import run_folder
+from wardcast.session import run_folder, stored
 from wardcast.sources import ingest
 from wardcast.sources.snapshot import current_path, read_snapshot, write_snapshot
 from wardcast.sources.tables import LEDGER_COLUMNS, read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def scored_ledger(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "forecast_ledger").where(F.col("actual").isNotNull())
@@ -44,7 +47,10 @@ def robust_error_metrics(spark: SparkSession, base: str, floor: float = 0.2) ->
     led = scored_ledger(spark, base).select(
         "model_id", F.col("actual").cast("double").alias("a"), F.col("forecast").cast("double").alias("f")
     )
-    med = led.groupBy("model_id").agg(F.median("a").alias("_med_a"), F.median(F.abs(F.col("a") - F.col("f"))).alias("median_ae"))
+    med = exact_median(led, ["model_id"], "a").withColumnRenamed("median", "_med_a").join(
+        exact_median(led.withColumn("error", F.abs(F.col("a") - F.col("f"))), ["model_id"], "error").withColumnRenamed("median", "median_ae"),
+        "model_id",
+    )
     keep = (F.col("a") >= floor * F.col("_med_a")) & (F.col("a") > 0)
     agg = led.join(med, "model_id").groupBy("model_id", "median_ae").agg(
         F.avg(F.abs(F.col("a") - F.col("f"))).alias("_mae"),
@@ -174,13 +180,13 @@ def ingested_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_backfill(spark: SparkSession, base: str, as_of=settings.AS_OF, now=settings.NOW) -> DataFrame:
-    """Score past ledger rows without an actual against the closed day's arrival count."""
-    return backfill(read_table(spark, base, "forecast_ledger"), ingested_history(spark, base), as_of, now)
-
-
-def updated_rows(backfilled: DataFrame) -> int:
-    """Number of ledger rows a backfill scored."""
-    return backfilled.where(F.col("updated")).count()
+    """Score past ledger rows without an actual against the closed day's arrival count; ``updated``
+    marks them, and their number is logged."""
+    count = Observation()
+    scored = backfill(read_table(spark, base, "forecast_ledger"), ingested_history(spark, base), as_of, now)
+    result = stored(scored.observe(count, F.count_if("updated").alias("updated")), "forecast_backfill")
+    LOG.info("%d past forecasts scored", count.get["updated"])
+    return result
 
 
 def model_card_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -275,7 +281,7 @@ def seasonal_naive_baseline(spark: SparkSession, base: str) -> DataFrame:
 
 def naive_weekly_forecast(spark: SparkSession, base: str, as_of=settings.AS_OF, h: int = 7) -> DataFrame:
     """Seven-day forecast from the same weekday last week, banded by the baseline's test MAE."""
-    history = arrival_series(ingested_history(spark, base), as_of)
+    history = stored(arrival_series(ingested_history(spark, base), as_of), "arrival_series")
     extended = extend_horizon(history, ["facility_id"], "arrivals", h)
     fc = extended.withColumn("forecast", lag_col("arrivals", 7, ["facility_id"]).cast("double"))
     rows = horizon_rows(fc, ["facility_id"], as_of, h)

@@ -16,6 +16,7 @@ from wardcast.functions.calendar import holiday_calendar
 from wardcast.functions.stats import adjusted_skew, pearson, pearson_sql
 from wardcast.operators import revenue as rev
 from wardcast.operators.series import lag_col, trailing_mean
+from wardcast.session import stored
 from wardcast.sources.tables import read_table
 
 SERIES = ["facility_id", "segment"]
@@ -188,20 +189,26 @@ def revenue_summary(spark: SparkSession, base: str) -> DataFrame:
 def _scaled_values(panel: DataFrame) -> DataFrame:
     """Revenue per series on two scales: 'raw' and 'log1p' (days with total >= 0)."""
     total = F.col("total").cast("double")
-    raw = panel.select(*SERIES, F.lit("raw").alias("scale"), total.alias("v"))
-    logged = panel.where(F.col("total") >= 0).select(*SERIES, F.lit("log1p").alias("scale"), F.log1p(total).alias("v"))
-    return raw.unionByName(logged)
+    scales = F.array(F.struct(F.lit("raw").alias("scale"), total.alias("v")), F.struct(F.lit("log1p").alias("scale"), F.when(total >= 0, F.log1p(total)).alias("v")))
+    return panel.select(*SERIES, F.inline(scales)).where(F.col("v").isNotNull())
+
+
+def bin_number(value: F.Column, low: F.Column, high: F.Column, bins: int) -> F.Column:
+    """Number from 1 of the equal-width bin that holds ``value``: from its lower edge on, the last
+    one with its upper edge. A division may miss by one beside an edge, so the edges decide."""
+    width = (high - low) / bins
+    guess = F.least(F.floor((value - low) / width).cast("int") + 1, F.lit(bins))
+    moved = guess + F.when(value < low + (guess - 1) * width, -1).when((guess < bins) & (value >= low + guess * width), 1).otherwise(0)
+    return F.when(high == low, F.lit(1)).otherwise(moved)
 
 
 def revenue_histogram(spark: SparkSession, base: str, bins: int = 50) -> DataFrame:
     """Fifty equal-width bins of daily segment revenue, raw and after log1p, per series."""
-    values = _scaled_values(revenue_panel(spark, base))
+    values = _scaled_values(stored(revenue_panel(spark, base), "revenue_panel"))
     keys = [*SERIES, "scale"]
     rng = values.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
-    )
+    b = bin_number(F.col("v"), F.col("lo"), F.col("hi"), bins)
     counts = values.join(rng, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("days"))
     grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return grid.join(counts, [*keys, "bin"], "left").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "wardcast", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,6 +52,14 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared work root and read back, so that what follows doesn't
+    compute it again, also after an executor is lost."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A path for one run of ``job`` below the shared work root; what writes there creates it."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

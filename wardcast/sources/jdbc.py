@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wardcast.sources.tables import coerce
+
 
 def read_jdbc(
     spark: SparkSession,
@@ -25,8 +27,8 @@ def read_jdbc(
 ) -> DataFrame:
     """Read ``table`` (a table name or a parenthesised query with an alias) in ranges of ``column``.
 
-    With ``schema`` the result is cast to the declared types, so downstream jobs see the same
-    columns whether they read Parquet snapshots or the warehouse.
+    With ``schema`` the result has the declared types (see ``coerce``), so downstream jobs see the
+    same columns whether they read Parquet snapshots or the warehouse.
     """
     reader = (
         spark.read.format("jdbc")
@@ -40,6 +42,4 @@ def read_jdbc(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     df = reader.load()
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df if schema is None else coerce(df, schema)

@@ -7,6 +7,7 @@ lets Parquet prune columns and push filters before any row reaches a task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S, _D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
@@ -80,6 +81,19 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+def coerce(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` with its types. A value that has no place in its type becomes NULL
+    instead of failing the job; ``rejected_values`` counts them."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def rejected_values(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``column, rejected``: how many values of each column ``coerce`` turns into NULL."""
+    lost = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name) for f in schema.fields]
+    counts = F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("rejected")) for f in schema.fields])
+    return df.agg(*lost).select(F.inline(counts))
+
+
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["forecast_ledger"].fields]
 
 
