@@ -16,7 +16,7 @@ import wardcast.plans
 PLANS_DIR = Path(wardcast.plans.__file__).parent
 TABLES = [
     "facilities", "arrivals", "arrival_extracts", "encounter_details", "billing_items", "weather_payloads",
-    "forecast_ledger", "forecast_runs", "model_registry", "model_cards", "holiday_rules",
+    "forecast_ledger", "forecast_runs", "revenue_ledger", "model_registry", "model_cards", "holiday_rules",
 ]
 
 
