@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -94,12 +95,15 @@ def count_tokens(text: Column, tokenizer_file: str) -> Column:
     def tokens(texts: pa.Array) -> pa.Array:
         if key not in _COUNTERS:
             _COUNTERS[key] = WordCounter(definition)
+        # Spark runs a worker for each core already; more threads only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own, counts = _COUNTERS[key], [np.zeros(0, np.int64)]
         for part in slices(texts):
             if wordwise:
                 counts.append(own.count(part))
             else:
                 counts.append(np.array([len(e) for e in own.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]))
+        pa.default_memory_pool().release_unused()
         return pa.array(np.concatenate(counts), pa.int64())
 
     return tokens(text)
