@@ -184,7 +184,9 @@ def encode(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         own = encoder(ranks, seeds)
-        return pa.concat_arrays([own.encode(part) for part in slices(texts)] or [own.encode(texts)])
+        found = pa.concat_arrays([own.encode(part) for part in slices(texts)] or [own.encode(texts)])
+        pa.default_memory_pool().release_unused()
+        return found
 
     return ids(text)
 
