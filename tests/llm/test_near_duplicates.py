@@ -68,3 +68,16 @@ def test_components_of_a_long_chain(spark, tmp_path):
     chain = spark.range(60).select(((F.col("id") * 37) % 61).alias("a"), (((F.col("id") + 1) * 37) % 61).alias("b"))
     labels = near_dedup.components(chain, str(tmp_path)).collect()
     assert len(labels) == 61 and {r.label for r in labels} == {0}
+
+
+@pytest.mark.parametrize("percent", [50, 67, 80, 95])
+def test_similar_sets_share_the_stated_runs(percent):
+    """However the values of one set lie between common ones, some runs stay whole."""
+    length = near_dedup.run_length(percent)
+    rnd = random.Random(percent)
+    for union in range(2, 60):
+        differing = union * (100 - percent) // 100
+        for _ in range(20 if differing else 0):
+            gone = set(rnd.sample(range(union), differing))
+            whole = sum(gone.isdisjoint(range(i, i + length)) for i in range(union - length + 1))
+            assert whole >= max(1, -(-(union * (100 - length * (100 - percent))) // 100) - length + 1)

@@ -1,21 +1,25 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
 Every distinct set of shingles has a sketch: its k smallest hashes under one hash function. Lists
-of the documents that retained a value lead to the overlaps. The bottom of the union of two
-sketches estimates their similarity, and the full sets confirm it.
-
-Frequent values don't make frequent pairs. Two similar documents share at least ``t`` retained
-values, so it is enough to look at the len - t + 1 rarest values of each sketch, and a passage that
-many documents quote drops out. In a long list every document is first compared with a few pivots
-of the list; what that joins needs no more pairs. Only documents that are still in different
-groups are then compared with each other, all of them. They meet in blocks of bounded size, so that
-each set is sent to a block once and not with every pair.
+of the documents that retained the same neighbouring values lead to the overlaps. The bottom of the
+union of two sketches estimates their similarity, and the full sets confirm it.
+
+One retained value is often shared by chance, two neighbouring ones hardly ever. Yet similar sets
+always share some such pairs: each value that only one of the sets has parts two pairs at most. They
+share several, so each document's most frequent ones can be left out, and a passage that many
+documents quote drops out with them. In each list the documents are first compared with one of them, the pivot. What
+that joins needs no more pairs, so a group of near copies costs one comparison per copy. Rounds with
+new pivots go on while they link much. Only documents that are still in different groups are then
+compared with each other, all of them. They meet in blocks of bounded size, so that each set is sent
+to a block once and not with every pair.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,7 @@ from wardcast.session import run_folder
 
 K = 64
 BLOCK_HASHES, BLOCK_MEMBERS = 1 << 20, 1000  # about as much of either side meets in one block
-#: Fixed random masks; the smallest id after XOR with each is a pivot of a list.
-MASKS = (0x0, 0x2B992DDFA23249D6, 0x1E3779B97F4A7C15, 0x369DEA0F31A53F85, 0x5851F42D4C957F2D)
+PIVOTS = 5  # members of a group that others are compared with at a time
 
 
 def _lists(sets: list[np.ndarray]) -> pa.ListArray:
@@ -65,10 +68,30 @@ def sketches(text: Column, size: int, k: int = K) -> Column:
 
 
 def least_overlap(k: int, percent: int) -> int:
-    """Retained values that two sketches of similar sets share, all but about once in a million
+    """Retained values that two sketches of similar sets share, all but about once in a billion
     pairs that lie exactly at the threshold."""
     p = percent / 100
-    return max(1, math.floor(k * p - 4.75 * math.sqrt(k * p * (1 - p))))
+    return max(1, math.floor(k * p - 6 * math.sqrt(k * p * (1 - p))))
+
+
+def run_length(percent: int) -> int:
+    """How many neighbouring values make a list: two where similar sets always share two in a row."""
+    return 2 if percent >= 67 else 1
+
+
+def least_runs(k: int, percent: int, length: int) -> int:
+    """Runs of ``length`` retained values that two sketches of similar sets share, all but once in a
+    billion pairs that lie exactly at the threshold."""
+    p = percent / 100
+    odds = np.zeros((length + 1, k + 1))  # by common values in a row so far, and runs so far
+    odds[0, 0] = 1
+    for _ in range(k):
+        after = np.zeros_like(odds)
+        after[0] = (1 - p) * odds.sum(axis=0)
+        after[1:length] = p * odds[: length - 1]
+        after[length, 1:] = p * (odds[length - 1] + odds[length])[:-1]
+        odds = after
+    return max(1, int(np.argmax(np.cumsum(odds.sum(axis=0)) > 1e-9)))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -179,11 +202,16 @@ def near_duplicates(
     )
 
     least = least_overlap(k, percent)
-    values = nodes.select("node", "n", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    length = run_length(percent)
+    held = F.size("sketch") - length + 1
+    runs = F.transform(F.sequence(F.lit(1), held), lambda i: F.xxhash64(F.slice("sketch", i, length)))
+    values = nodes.withColumn("held", held).filter("held > 0").select("node", "n", "held", F.explode(runs).alias("value"))
     shared = stored(values.groupBy("value").agg(F.count("*").alias("often")).filter("often > 1"), "shared")
     by_node = Window.partitionBy("node", "n")
-    needed = F.least(F.lit(least), F.ceil(F.col("n") * percent / 100))
-    own = F.col("held") - F.count("*").over(by_node)  # values that no other node retained: the rarest
+    # A value that only one of two sets has parts at most ``length`` of their common runs.
+    always = F.ceil(F.col("n") * (100 - length * (100 - percent)) / 100) - length + 1
+    needed = F.greatest(F.lit(1), F.least(F.lit(least_runs(k, percent, length)), always))
+    own = F.col("held") - F.count("*").over(by_node)  # runs that no other node has: the rarest
     index = stored(
         values.join(shared, "value")
         .withColumn("nth", F.row_number().over(by_node.orderBy("often", "value")) + own)
@@ -201,7 +229,7 @@ def near_duplicates(
     alike_sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     def estimated(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sketches leave the similarity possible, with the share of common values."""
+        """Pairs whose sketches leave the similarity possible, and how alike these are."""
         side = lambda c: nodes.select(F.col("node").alias(c), F.col("sketch").alias(f"{c}_sketch"))
         union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, k)
         common = F.size(F.array_intersect("union", F.array_intersect("a_sketch", "b_sketch")))
@@ -209,6 +237,7 @@ def near_duplicates(
             pairs.join(side("a"), "a").join(side("b"), "b").withColumn("union", union)
             .select("a", "b", common.alias("common"), F.size("union").alias("of"))
             .filter(F.when(F.col("of") < k, 100 * F.col("common") >= percent * F.col("of")).otherwise(F.col("common") >= least))
+            .select("a", "b", (F.col("common") / F.col("of")).alias("alike"))
         )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -220,33 +249,41 @@ def near_duplicates(
             .filter(100 * F.col("both") >= percent * F.col("all")).select("a", "b")
         )
 
-    # First each node against the pivots of its lists; of those, the most similar one is confirmed.
-    pivots = index.groupBy("value").agg(
-        F.count("*").alias("length"), *(F.min(F.col("node").bitwiseXOR(F.lit(m))).alias(f"p{i}") for i, m in enumerate(MASKS))
-    ).filter("length > 1")
-    against = F.array_distinct(F.array(*(F.col(f"p{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(MASKS))))
-    first = (
-        index.join(stored(pivots.select("value", against.alias("against")), "pivots"), "value")
-        .select("node", F.explode("against").alias("b")).filter("node != b").distinct().withColumnRenamed("node", "a")
-    )
-    best = Window.partitionBy("a").orderBy(F.desc(F.col("common") / F.col("of")), "b")
-    chosen = stored(estimated(first).withColumn("nth", F.row_number().over(best)).filter("nth = 1").select("a", "b"), "chosen")
-    links = stored(confirmed(chosen), "first-links")
-    labels = components(links, f"{root}/first")
-
-    # Then every pair of a list that is still in two groups: those outside the largest against all.
-    grouped = stored(
-        index.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node")), "grouped"
-    )
+    # Lists with several groups: all outside the largest group against a few of its members, the
+    # pivots, while that links much. At first every node is a group, so each list has one pivot.
+    best = Window.partitionBy("a").orderBy(F.desc("alike"), "b")
+    grouped, links = index.withColumn("label", F.col("node")), None
     parts = F.ceil(F.greatest(F.col("hashes") / BLOCK_HASHES, F.col("length") / BLOCK_MEMBERS)).cast("int")
-    lists = (
-        grouped.groupBy("value", "label").agg(F.count("*").alias("members"), F.sum("n").alias("hashes"))
-        .groupBy("value").agg(
-            F.max(F.struct("members", "label")).alias("most"), F.count("*").alias("groups"),
-            F.sum("members").alias("length"), F.sum("hashes").alias("hashes"),
+    for turn in itertools.count():
+        masks = [F.lit(random.Random(f"{turn} {i}").getrandbits(62)) for i in range(PIVOTS)]
+        smallest = F.array(*(F.min(F.col("node").bitwiseXOR(m)).bitwiseXOR(m) for m in masks))
+        lists = stored(
+            grouped.groupBy("value", "label").agg(F.count("*").alias("members"), F.sum("n").alias("hashes"), smallest.alias("pivots"))
+            .groupBy("value").agg(
+                F.max(F.struct("members", "label", "pivots")).alias("most"), F.count("*").alias("groups"),
+                F.sum("members").alias("length"), F.sum("hashes").alias("hashes"),
+            )
+            .filter("groups > 1").select("value", F.col("most.label").alias("main"), "most.pivots", parts.alias("parts")),
+            f"lists-{turn}",
         )
-        .filter("groups > 1").select("value", F.col("most.label").alias("main"), parts.alias("parts"))
-    )
+        if links and 20 * new.count() <= likely.count():
+            break
+        pairs = (
+            grouped.join(lists, "value").filter("label != main").select(F.col("node").alias("a"), F.explode(F.array_distinct("pivots")).alias("b"))
+            .groupBy("a", "b").agg(F.count("*").alias("alike"))
+            .withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= PIVOTS).select("a", "b")
+        )
+        likely = stored(estimated(pairs).withColumn("nth", F.row_number().over(best)).filter("nth = 1").select("a", "b"), f"likely-{turn}")
+        new = stored(confirmed(likely), f"links-{turn}")
+        links = links.union(new) if links else new
+        labels = components(links, f"{root}/groups-{turn}")
+        grouped = stored(
+            index.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node")),
+            f"grouped-{turn}",
+        )
+
+    # Then every pair of a list that is still in two groups: those outside the largest against all.
+    lists = lists.drop("pivots")
     outside = stored(grouped.join(lists, "value").filter("label != main"), "outside")
     others = grouped.select("value", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
     rest = stored(
