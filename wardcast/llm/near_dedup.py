@@ -266,7 +266,7 @@ def near_duplicates(
             .filter("groups > 1").select("value", F.col("most.label").alias("main"), "most.pivots", parts.alias("parts")),
             f"lists-{turn}",
         )
-        if links and 20 * new.count() <= likely.count():
+        if links and 5 * new.count() <= likely.count():
             break
         pairs = (
             grouped.join(lists, "value").filter("label != main").select(F.col("node").alias("a"), F.explode(F.array_distinct("pivots")).alias("b"))
