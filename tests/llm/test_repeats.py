@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from wardcast.llm import repeats
 from wardcast.llm.repeats import LENGTH, remove_repeats
 from wardcast.llm.suffix_array import suffix_array
 
@@ -31,6 +34,19 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_anchors_do_not_depend_on_where_a_text_is_cut_into_pieces(monkeypatch):
+    rnd = random.Random(5)
+    texts = [bytes(rnd.choices(b"abc ", k=rnd.choice([0, 3, 49, 50, 51, 700]))) for _ in range(60)]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    whole = repeats.anchors_of(data, bounds)
+    for size in (90, 97, 512):
+        monkeypatch.setattr(repeats, "PIECE", size)
+        for a, b in zip(whole, repeats.anchors_of(data, bounds), strict=True):
+            assert np.array_equal(a, b)
+    covered = [i for first, count in zip(whole[2], whole[3], strict=True) for i in range(first, first + count)]
+    assert covered == [i + k for i, t in zip(bounds, texts) for k in range(len(t) - LENGTH + 1)]
+
+
 def test_removed_bytes_equal_brute_force(spark):
     rnd = random.Random(3)
     letters = lambda n: "".join(rnd.choices("abcdé ", k=n))

@@ -4,13 +4,13 @@ A passage is any string of ``LENGTH`` bytes. Each one belongs to an anchor, the
 next bytes have the smallest hash, so equal passages have equal anchors wherever they stand. Only
 anchors that occur in several documents can lead to repeats. Where all of them have the same
 surroundings, as inside of copied text, the first document holds every passage there. Other
-surroundings, as at the ends of copied text, meet by the anchor's hash, each distinct one once, and
-a suffix array over them brings equal passages together.
+surroundings, as at the ends of copied text, meet by the anchor's hash, each distinct one once.
+They are cut down to the stretches whose passages may stand elsewhere too, and a suffix array over
+the distinct stretches brings equal passages together.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,62 +19,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.suffix_array import suffix_array
-from wardcast.llm.words import BASE, scramble, text_bytes
+from wardcast.llm.words import BASE, scramble, slices, text_bytes
 from wardcast.session import run_folder
 
 LENGTH = 50
 GRAM = 16  # bytes that an anchor's hash covers
-BLOCK = 20_000  # bytes of surroundings that share a suffix array, unless one anchor has more
+PIECE = 1 << 16  # bytes of text searched for anchors at a time
+BLOCK = 4 << 20  # bytes of surroundings compared at a time, unless one anchor has more
+ARRAY = 20_000  # bytes of stretches that share a suffix array, unless one anchor has more
 RAW = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
-STEPS = [pow(BASE, GRAM - 1 - k, 1 << 64) for k in range(GRAM)]
 
 
-def anchors_of(data: np.ndarray) -> list[np.ndarray]:
-    """For every anchor in one text: its hash, a digest of its surroundings, its first passage, its
-    number of passages, and how far into the first passage it stands."""
-    if len(data) < LENGTH:
-        return [np.zeros(0, np.int64)] * 5
-    values = RAW[data]
-    n = len(data) - GRAM + 1
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on, put together from powers of two."""
     with np.errstate(over="ignore"):
-        grams = values[:n] * np.uint64(STEPS[0])
-        for k in range(1, GRAM):
-            grams += values[k : k + n] * np.uint64(STEPS[k])
-    grams = scramble(grams)
+        part, width = RAW[data], 1
+        out, done = np.zeros(len(data) + 1, np.uint64), 0
+        while True:
+            if size & width:
+                n = max(0, len(data) + 1 - done - width)
+                out = out[:n] * np.uint64(pow(BASE, width, 1 << 64)) + part[done : done + n]
+                done += width
+            if done == size:
+                return scramble(out)
+            part = part[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + part[width:]
+            width *= 2
+
+
+def anchors_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For every anchor in texts that lie one after another: its hash, a digest of its surroundings,
+    where its first passage begins in ``data``, its number of passages, and how far into the first
+    passage it stands."""
+    starts, ends = bounds[:-1], bounds[1:]
+    some = ends > starts
+    whole = np.ones(len(data), bool)  # a passage that begins here ends in the same text
+    whole[np.maximum(ends[some, None] - np.arange(1, LENGTH), starts[some, None])] = False
     wide = LENGTH - GRAM + 1
-    chunks = []
-    for i in range(0, n - wide + 1, (1 << 16) - wide + 1):
+    found = [[np.zeros(0, np.int64)] * 5]
+    i = 0
+    while i + LENGTH <= len(data):
+        end = i + PIECE + GRAM - 1
+        grams = string_hashes(data[i:end], GRAM)
         # 48 bits tell most anchors apart; the place in the other 16 lets the first of equals win.
-        least = grams[i : i + (1 << 16)] & ~np.uint64(0xFFFF)
+        least = grams & ~np.uint64(0xFFFF)
         least |= np.arange(len(least), dtype=np.uint64)
         seen = 1
         while seen < wide:
             more = min(seen, wide - seen)
             least = np.minimum(least[:-more], least[more:])
             seen += more
-        chunks.append((least & np.uint64(0xFFFF)).astype(np.int64) + i)
-    at = np.concatenate(chunks)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    count = np.diff(first, append=len(at))
-    digest = count.astype(np.uint64)
-    with np.errstate(over="ignore"):
-        for start in (first, first + count - 1):  # these two passages cover the surroundings
-            for k in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
-                digest = scramble(digest * np.uint64(BASE) + grams[start + k])
-    return [(grams[at[first]] >> np.uint64(16)).astype(np.int64), digest.view(np.int64), first, count, at[first] - first]
+        passages = np.flatnonzero(whole[i : i + len(least)])
+        at = (least[passages] & np.uint64(0xFFFF)).astype(np.int64)
+        new = np.flatnonzero(np.diff(at, prepend=-1))
+        count = np.diff(new, append=len(passages))
+        step = len(least)
+        if end < len(data) and len(new) and passages[-1] == step - 1:  # more of its passages may follow
+            step = int(passages[new[-1]])
+            new, count = new[:-1], count[:-1]
+        first, at = passages[new], at[new]
+        digest = count.astype(np.uint64)
+        with np.errstate(over="ignore"):
+            for start in (first, first + count - 1):  # these two passages cover the surroundings
+                for k in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+                    digest = scramble(digest * np.uint64(BASE) + grams[start + k])
+        found.append([(grams[at] >> np.uint64(16)).astype(np.int64), digest.view(np.int64), first + i, count, at - first])
+        i = i + step if end < len(data) else len(data)
+    return [np.concatenate(x) for x in zip(*found, strict=True)]
 
 
 def anchors(text: Column) -> Column:
-    """All anchors of whole texts, as ``array<struct<hash, around, first, count, lead>>``."""
+    """All anchors of whole texts, as ``array<struct<hash, around, place>>``. The place holds where
+    the first passage begins, the number of passages and the anchor's lead, in 12 bits the last two."""
 
-    @F.arrow_udf("array<struct<hash: long, around: long, first: int, count: int, lead: int>>")
+    @F.arrow_udf("array<struct<hash: long, around: long, place: long>>")
     def found(texts: pa.Array) -> pa.Array:
-        data, bounds = text_bytes(texts)
-        each = [anchors_of(data[i:j]) for i, j in zip(bounds, bounds[1:])]
-        ends = np.cumsum([0, *(len(a[0]) for a in each)], dtype=np.int32)
-        names = {"hash": np.int64, "around": np.int64, "first": np.int32, "count": np.int32, "lead": np.int32}
-        columns = [pa.array(np.concatenate([*(a[k] for a in each), np.zeros(0, np.int64)]).astype(t)) for k, t in enumerate(names.values())]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, list(names)))
+        lists = []
+        for some in slices(texts):
+            data, bounds = text_bytes(some)
+            hashes, around, first, count, lead = anchors_of(data, bounds)
+            ends = np.searchsorted(first, bounds).astype(np.int32)
+            place = (first - np.repeat(bounds[:-1], np.diff(ends)) << 12) + (count << 6) + lead
+            columns = pa.StructArray.from_arrays([pa.array(c) for c in (hashes, around, place)], ["hash", "around", "place"])
+            lists.append(pa.ListArray.from_arrays(pa.array(ends), columns))
+        kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("hash", "around", "place")]))
+        return pa.concat_arrays(lists) if lists else pa.array([], kind)
 
     return found(text)
 
@@ -106,43 +134,83 @@ def earliest(surroundings: list[bytes], owners: list[int]) -> list[list[int]]:
     return result
 
 
-def _sides(anchor: int, passage: bytes, lead: int) -> list[tuple[int, bool, bytes]]:
-    """The anchor with half of a passage's other bytes before it, and with half of them behind it.
+def within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... anew for each of ``counts``."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def repeats_in(anchor: np.ndarray, surroundings: pa.Array, owner: np.ndarray) -> np.ndarray:
+    """For every passage of each of the ``surroundings``, which are in order of their ``anchor``, the
+    smallest owner of one that holds it.
 
-    Every passage holds one of the two, so surroundings that share neither share no passage.
+    Passages whose hash stands nowhere else are their owner's alone. The stretches that the others
+    cover are compared byte by byte, equal ones as one.
     """
-    half = (LENGTH - GRAM) // 2
-    before, behind = passage[max(0, lead - half) : lead + GRAM], passage[lead : lead + GRAM + half]
-    return [(anchor, side, s) for side, s in ((False, before), (True, behind)) if len(s) == GRAM + half]
+    data, bounds = text_bytes(surroundings)
+    counts = np.diff(bounds) - LENGTH + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    at = bounds[row] + within(counts)
+    result = owner[row]
+    _, which, often = np.unique(string_hashes(data, LENGTH)[at], return_inverse=True, return_counts=True)
+    again = np.flatnonzero(often[which] > 1)
+    if not len(again):
+        return result
+    begin = np.flatnonzero((np.diff(again, prepend=-2) > 1) | (np.diff(row[again], prepend=-1) > 0))
+    sizes = np.diff(begin, append=len(again))
+    begin = again[begin]
+
+    raw = data.tobytes()
+    known: dict[tuple[int, bytes], int] = {}
+    number = np.empty(len(begin), np.int64)
+    for k, (a, i, n) in enumerate(zip(anchor[row[begin]].tolist(), at[begin].tolist(), sizes.tolist(), strict=True)):
+        number[k] = known.setdefault((a, raw[i : i + n + LENGTH - 1]), len(known))
+    least = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(least, number, owner[row[begin]])
+
+    owners: list[list[int]] = []
+    block: list[bytes] = []
+    size, before = 0, None
+    for a, stretch in [*known, (None, b"")]:
+        if a is None or (size > ARRAY and a != before):
+            owners += earliest(block, least[len(owners) : len(owners) + len(block)].tolist())
+            block, size = [], 0
+        block.append(stretch)
+        size += len(stretch)
+        before = a
+    lengths = np.array([len(o) for o in owners])
+    flat = np.concatenate([np.array(o, np.int64) for o in owners])
+    result[np.repeat(begin, sizes) + within(sizes)] = flat[np.repeat((np.cumsum(lengths) - lengths)[number], sizes) + within(sizes)]
+    return result
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``earliest`` over rows (``hash, around, passage, lead, owner``) in order of the hash, whole
-    hashes at a time."""
-    rows: list[tuple[int, int, bytes, int, int]] = []
-    size = 0
-
-    def done() -> pa.RecordBatch:
-        sides = [_sides(r[0], r[2], r[3]) for r in rows]
-        often = Counter(s for both in sides for s in both)
-        found = [[r[4]] * (len(r[2]) - LENGTH + 1) for r in rows]
-        some = [k for k, both in enumerate(sides) if any(often[s] > 1 for s in both)]
-        for k, owners in zip(some, earliest([rows[k][2] for k in some], [rows[k][4] for k in some]), strict=True):
-            found[k] = owners
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-            ["hash", "around", "owners"],
-        )
+    """``repeats_in`` over rows (``hash, around, passage, owner, last``) in order of the hash, whole
+    hashes at a time. Gives runs of passages with one owner, if a document up to ``last`` repeats them."""
+    waiting: list[pa.RecordBatch] = []
+
+    def done(rows: pa.Table) -> pa.RecordBatch:
+        anchor, owner, last = (rows[c].to_numpy() for c in ("hash", "owner", "last"))
+        passages = rows["passage"].combine_chunks().cast(pa.large_string(), safe=False)  # cuts may fall inside a character
+        counts = np.diff(text_bytes(passages)[1]) - LENGTH + 1
+        row, nth = np.repeat(np.arange(len(counts)), counts), within(counts)
+        owners = repeats_in(anchor, passages, owner)
+        new = np.flatnonzero((nth == 0) | (np.diff(owners, prepend=0) != 0))
+        size = np.diff(new, append=len(owners))
+        keep = owners[new] < last[row[new]]
+        new, size = new[keep], size[keep]
+        columns = [anchor[row[new]], rows["around"].to_numpy()[row[new]], nth[new], size, owners[new]]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hash", "around", "skip", "size", "owner"])
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if size > BLOCK and row[0] != rows[-1][0]:
-                yield done()
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[2])
-    if rows:
-        yield done()
+        waiting.append(batch)
+        if sum(b["passage"].nbytes for b in waiting) > BLOCK:
+            rows = pa.Table.from_batches(waiting)
+            whole = int(np.searchsorted(rows["hash"].to_numpy(), rows["hash"][-1].as_py()))
+            if whole:
+                yield done(rows.slice(0, whole))
+                waiting = rows.slice(whole).to_batches()
+    if sum(b.num_rows for b in waiting):
+        yield done(pa.Table.from_batches(waiting))
 
 
 def cut(text: Column, passages: Column) -> Column:
@@ -184,9 +252,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    ).withColumn("mark", F.xxhash64("text"))  # tells rows with one id and different texts apart
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    # Tells rows with one id and different texts apart, and is 0 for all others.
+    mark = F.xxhash64("text")
+    unsure = stored(
+        rows.groupBy("doc_id").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).filter("least < most").select(F.col("doc_id").alias("twice")), "ids"
+    )
+    rows = rows.join(unsure, F.col("doc_id") == F.col("twice"), "left").select("doc_id", "text", F.when(F.col("twice").isNotNull(), mark).otherwise(0).alias("mark"))
     text_key = ["doc_id", "mark"]
     spots = rows.filter("doc_id is not null").select(*text_key, F.explode(anchors(F.col("text"))).alias("a")).select(*text_key, "a.*")
     shared = stored(
@@ -195,30 +267,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("low < high").select("hash", "low", (F.col("one") != F.col("other")).alias("mixed")),
         "shared",
     )
+    first, count = F.shiftright("place", 12).cast("int"), F.shiftright("place", 6).bitwiseAND(F.lit(63)).cast("int")
     found = stored(
         spots.join(shared, "hash").filter("mixed or doc_id > low").groupBy(*text_key).agg(
-            F.collect_list(F.when(~F.col("mixed"), F.struct("first", "count"))).alias("copied"),
-            F.collect_list(F.when(F.col("mixed"), F.struct("hash", "around", "first", "count", "lead"))).alias("unclear"),
+            F.collect_list(F.when(~F.col("mixed"), F.struct(first.alias("first"), count.alias("count")))).alias("copied"),
+            F.collect_list(F.when(F.col("mixed"), F.struct("hash", "around", "place"))).alias("unclear"),
         ),
         "found",
     )
 
     unclear = found.filter(F.size("unclear") > 0)
-    passage = F.substring(F.col("text").cast("binary"), F.col("s.first") + 1, F.col("s.count") + LENGTH - 1)
     distinct = (
-        rows.join(unclear, text_key).select("doc_id", "text", F.explode("unclear").alias("s"))
-        .select("s.hash", "s.around", passage.alias("passage"), "s.lead", "doc_id")
-        .groupBy("hash", "around").agg(F.first("passage").alias("passage"), F.first("lead").alias("lead"), F.min("doc_id").alias("owner"))
+        rows.join(unclear, text_key).select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("unclear").alias("s")).select("doc_id", "text", "s.*")
+        .select("hash", "around", F.substring("text", first + 1, count + LENGTH - 1).alias("passage"), "doc_id")
+        .groupBy("hash", "around").agg(F.first("passage").alias("passage"), F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     )
-    owners = stored(
-        distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compared, "hash long, around long, owners array<long>"), "owners"
+    repeats = stored(
+        distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(_compared, "hash long, around long, skip long, size long, owner long"), "repeats"
     )
-    places = F.filter(F.sequence(F.lit(0), F.size("owners") - 1), lambda i: F.get("owners", i) < F.col("doc_id"))
     others = (
-        unclear.select(*text_key, F.explode("unclear").alias("s")).select(*text_key, "s.hash", "s.around", "s.first")
-        .join(owners, ["hash", "around"])
-        .select(*text_key, F.transform(places, lambda i: F.struct((i + F.col("first")).alias("first"), F.lit(1).alias("count"))).alias("some"))
-        .filter(F.size("some") > 0).groupBy(*text_key).agg(F.flatten(F.collect_list("some")).alias("others"))
+        unclear.select(*text_key, F.explode("unclear").alias("s")).select(*text_key, "s.*")
+        .join(repeats, ["hash", "around"]).filter("owner < doc_id")
+        .groupBy(*text_key).agg(F.collect_list(F.struct((first + F.col("skip")).cast("int").alias("first"), F.col("size").cast("int").alias("count"))).alias("others"))
     )
     none = F.array().cast("array<struct<first: int, count: int>>")
     passages = F.concat(F.coalesce("copied", none), F.coalesce("others", none))
