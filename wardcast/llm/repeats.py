@@ -27,6 +27,7 @@ GRAM = 16  # bytes that an anchor's hash covers
 PIECE = 1 << 16  # bytes of text searched for anchors at a time
 BLOCK = 4 << 20  # bytes of surroundings compared at a time, unless one anchor has more
 ARRAY = 20_000  # bytes of stretches that share a suffix array, unless one anchor has more
+COUNT = 6  # bits for the number of an anchor's passages
 RAW = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -48,14 +49,14 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def anchors_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """For every anchor in texts that lie one after another: its hash, a digest of its surroundings,
-    where its first passage begins in ``data``, its number of passages, and how far into the first
-    passage it stands."""
+    where its first passage begins in ``data``, and its number of passages. The digest holds that
+    number too, in its last ``COUNT`` bits."""
     starts, ends = bounds[:-1], bounds[1:]
     some = ends > starts
     whole = np.ones(len(data), bool)  # a passage that begins here ends in the same text
     whole[np.maximum(ends[some, None] - np.arange(1, LENGTH), starts[some, None])] = False
     wide = LENGTH - GRAM + 1
-    found = [[np.zeros(0, np.int64)] * 5]
+    found = [[np.zeros(0, np.int64)] * 4]
     i = 0
     while i + LENGTH <= len(data):
         end = i + PIECE + GRAM - 1
@@ -82,27 +83,26 @@ def anchors_of(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
             for start in (first, first + count - 1):  # these two passages cover the surroundings
                 for k in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
                     digest = scramble(digest * np.uint64(BASE) + grams[start + k])
-        found.append([(grams[at] >> np.uint64(16)).astype(np.int64), digest.view(np.int64), first + i, count, at - first])
+        around = digest.view(np.int64) >> COUNT << COUNT | count
+        found.append([(grams[at] >> np.uint64(16)).astype(np.int64), around, first + i, count])
         i = i + step if end < len(data) else len(data)
     return [np.concatenate(x) for x in zip(*found, strict=True)]
 
 
 def anchors(text: Column) -> Column:
-    """All anchors of whole texts, as ``array<struct<hash, around, place>>``. The place holds where
-    the first passage begins, the number of passages and the anchor's lead, in 12 bits the last two."""
+    """All anchors of whole texts, as ``array<struct<around, hash, first>>``."""
 
-    @F.arrow_udf("array<struct<hash: long, around: long, place: long>>")
+    @F.arrow_udf("array<struct<around: long, hash: long, first: long>>")
     def found(texts: pa.Array) -> pa.Array:
-        lists = []
+        lists, names = [], ["around", "hash", "first"]
         for some in slices(texts):
             data, bounds = text_bytes(some)
-            hashes, around, first, count, lead = anchors_of(data, bounds)
+            hashes, around, first, _ = anchors_of(data, bounds)
             ends = np.searchsorted(first, bounds).astype(np.int32)
-            place = (first - np.repeat(bounds[:-1], np.diff(ends)) << 12) + (count << 6) + lead
-            columns = pa.StructArray.from_arrays([pa.array(c) for c in (hashes, around, place)], ["hash", "around", "place"])
+            first = first - np.repeat(bounds[:-1], np.diff(ends))
+            columns = pa.StructArray.from_arrays([pa.array(c) for c in (around, hashes, first)], names)
             lists.append(pa.ListArray.from_arrays(pa.array(ends), columns))
-        kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("hash", "around", "place")]))
-        return pa.concat_arrays(lists) if lists else pa.array([], kind)
+        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.struct([(c, pa.int64()) for c in names])))
 
     return found(text)
 
@@ -260,18 +260,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     rows = rows.join(unsure, F.col("doc_id") == F.col("twice"), "left").select("doc_id", "text", F.when(F.col("twice").isNotNull(), mark).otherwise(0).alias("mark"))
     text_key = ["doc_id", "mark"]
-    spots = rows.filter("doc_id is not null").select(*text_key, F.explode(anchors(F.col("text"))).alias("a")).select(*text_key, "a.*")
+    # Random values first and small ones last: shuffled rows shrink most in this order.
+    spots = (
+        rows.filter("doc_id is not null").select(*text_key, F.explode(anchors(F.col("text"))).alias("a"))
+        .select("a.around", "a.hash", "mark", "doc_id", "a.first")
+    )
     shared = stored(
         spots.groupBy("hash")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("around").alias("one"), F.max("around").alias("other"))
         .filter("low < high").select("hash", "low", (F.col("one") != F.col("other")).alias("mixed")),
         "shared",
     )
-    first, count = F.shiftright("place", 12).cast("int"), F.shiftright("place", 6).bitwiseAND(F.lit(63)).cast("int")
+    first, count = F.col("first").cast("int"), F.col("around").bitwiseAND(F.lit((1 << COUNT) - 1)).cast("int")
     found = stored(
         spots.join(shared, "hash").filter("mixed or doc_id > low").groupBy(*text_key).agg(
             F.collect_list(F.when(~F.col("mixed"), F.struct(first.alias("first"), count.alias("count")))).alias("copied"),
-            F.collect_list(F.when(F.col("mixed"), F.struct("hash", "around", "place"))).alias("unclear"),
+            F.collect_list(F.when(F.col("mixed"), F.struct("hash", "around", first.alias("first")))).alias("unclear"),
         ),
         "found",
     )
