@@ -1,18 +1,28 @@
-"""Jobs that watch the forecasts: errors that drift, errors after late rows, and missing weather."""
+"""Jobs that watch the forecasts: errors that drift, errors after late rows, missing weather, and
+what a daily run did."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast import settings
 from wardcast.operators.revenue import revenue_panel
 from wardcast.operators.series import extend_horizon
-from wardcast.plans.arrivals import arrival_series
+from wardcast.plans.arrivals import arrival_series, counted_arrivals
 from wardcast.plans.calendar_weather import daily_weather
-from wardcast.plans.ledger import closed_day_counts, ingested_history
+from wardcast.plans.ingest import appended_arrivals, ingest_extracts
+from wardcast.plans.ledger import arrival_history, closed_day_counts, ingested_history
+from wardcast.plans.models import daily_forecast_cycle
+from wardcast.session import run_folder, stored
+from wardcast.sources.ingest import quarantine
+from wardcast.sources.snapshot import current_path
 from wardcast.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def forecast_drift_alert(spark: SparkSession, base: str, window: int = 14, multiple: float = 1.25) -> DataFrame:
     """Per facility and model, the one-day-ahead error over the last ``window`` scored days beside
@@ -74,3 +84,45 @@ def weather_coverage_report(spark: SparkSession, base: str, as_of=settings.AS_OF
         F.count_if(partial).alias("partial_days"),
         F.array_sort(F.collect_list(F.when(missing | partial, F.col("date")))).alias("incomplete_dates"),
     )
+
+
+def daily_cycle_report(
+    spark: SparkSession, base: str, model_root: str, root: str | None = None, as_of=settings.AS_OF, now=settings.NOW, **cycle
+) -> DataFrame:
+    """Run the daily volume job and tell per facility what it did: encounters appended, extract rows
+    rejected, the history's last day, days forecast, and past forecasts scored.
+
+    A facility without a forecast is a warning, never a failure. A second run below the same
+    ``root`` appends and scores nothing."""
+    root = root or run_folder(spark, "daily_cycle_report")
+    arrivals, extracts = read_table(spark, base, "arrivals"), read_table(spark, base, "arrival_extracts")
+    appended = ingest_extracts(spark, arrivals, extracts, f"{root}/ingest")  # the job below goes on from it
+    published = current_path(spark, root, "forecast_ledger")
+    before = spark.read.parquet(published) if published else read_table(spark, base, "forecast_ledger")
+    after = daily_forecast_cycle(spark, base, model_root, root, as_of, now, **cycle)
+
+    per_facility = lambda rows, name: rows.groupBy("facility_id").agg(F.count("*").alias(name))
+    unscored = lambda ledger: ledger.where(F.col("actual").isNull() & (F.col("target_date") < F.lit(as_of)))
+    history = counted_arrivals(arrival_history(arrivals, appended_arrivals(spark, f"{root}/ingest")), as_of)
+    made = after.where((F.col("generated_at") == F.lit(now).cast("timestamp_ntz")) & (F.col("target_date") >= F.lit(as_of)))
+    report = read_table(spark, base, "facilities").select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
+    for counted in (
+        per_facility(appended, "appended"),
+        per_facility(quarantine(extracts).select("facility_id", "encounter_id", "extracted_at").distinct(), "rejected"),
+        history.groupBy("facility_id").agg(F.to_date(F.max("arrived_at")).alias("history_end")),
+        made.groupBy("facility_id").agg(F.count_distinct("target_date").cast("int").alias("forecast_days")),
+        per_facility(unscored(before), "open_before"),
+        per_facility(unscored(after), "open_after"),
+    ):
+        report = report.join(counted, "facility_id", "left")
+    report = report.fillna(0)
+    result = stored(
+        report.select(
+            "facility_id", "appended", "rejected", "history_end", "forecast_days", (F.col("forecast_days") == 0).alias("no_forecast"),
+            (F.col("open_before") - F.col("open_after")).alias("scored"),
+        ),
+        "daily_cycle_report",
+    )
+    for row in result.where("no_forecast").toLocalIterator():
+        LOG.warning("facility %s has no forecast", row["facility_id"])
+    return result
