@@ -1,4 +1,6 @@
-"""The ledger is scored from whole batches, however many files they have and wherever it stops."""
+"""Streams over landed batches give the same result wherever they stop and however a backlog is cut."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -30,3 +32,22 @@ def test_backfill_stream_scores_complete_batches_only(spark, data_dir, tmp_path)
             if i != 1:  # stops after the first batch and goes on with two more
                 nightly.run_backfill_stream(spark, f"{run}/landing", f"{run}/checkpoint", f"{run}/state", arrivals, ledger)
         assert sorted(map(str, nightly.final_ledger(spark, f"{run}/state", ledger).collect())) == expected
+
+
+def test_daily_counts_take_each_encounter_once_however_the_backlog_is_cut(spark, tmp_path):
+    day = lambda d, hour=1: dt.datetime(2026, 4, d, hour)
+    nights = [
+        [(1, 7, day(9), day(10)), (2, 7, day(9), day(10)), (3, 7, day(1), day(10))],  # 3 came too late
+        [(1, 7, day(10), day(11)), (4, 8, day(10), day(11)), (4, 8, day(10), day(11))],
+        [(4, 8, day(11), day(12)), (5, 7, day(9), day(12)), (2, 8, day(11), day(12))],
+    ]
+    columns = "encounter_id long, facility_id long, arrived_at timestamp_ntz, extracted_at timestamp_ntz"
+    expected = [(7, dt.date(2026, 4, 9), 3), (8, dt.date(2026, 4, 10), 1)]
+    for size, batches in ((1 << 30, 2), (1, 3)):
+        run = str(tmp_path / str(size))
+        for i, rows in enumerate(nights):
+            spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{run}/landing/{i}")
+            if i != 1:  # stops after the first night and goes on with two more
+                nightly.run_daily_counts(spark, f"{run}/landing/*", f"{run}/checkpoint", f"{run}/daily", bytes_per_trigger=size)
+        assert sorted(map(tuple, nightly.daily_table(spark, f"{run}/daily").collect())) == expected
+        assert len(list((tmp_path / str(size) / "checkpoint" / "commits").glob("[0-9]*"))) == batches

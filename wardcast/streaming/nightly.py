@@ -2,13 +2,15 @@
 
 The daily counts read extract files as they land. The ledger is scored batch by batch: it reads
 the markers that ``land_batch`` writes after all files of a batch, so a day is never scored from a
-part of its encounters. Their state lives in a checkpoint folder, and
+part of its encounters. Their progress lives in a checkpoint folder, and
 every sink write is keyed by the micro-batch id, so a restart replays at most the batch that
 was in flight and overwrites its own output: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,51 +23,55 @@ from wardcast.sources.tables import LEDGER_COLUMNS, SCHEMAS
 HISTORY_COLUMNS = ["encounter_id", "facility_id", "arrived_at", "specialty"]
 
 
-def read_batches(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed extract batches as a stream with the declared extract schema."""
+def read_batches(spark: SparkSession, landing: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The landed extract batches as a stream with the declared extract schema. A backlog comes in
+    micro-batches of about ``bytes_per_trigger``, oldest files first."""
     return (
         spark.readStream.schema(SCHEMAS["arrival_extracts"])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing)
     )
 
 
-def daily_counts_stream(stream: DataFrame, late_days: int = 7) -> DataFrame:
-    """Accepted, de-duplicated encounters: a row counts when it arrived at most ``late_days``
-    before its extraction, and each encounter counts once, from its first accepted batch.
-
-    Deduplication state is kept only while a later copy can still come (the watermark on the
-    extraction time), so state stays bounded by one look-back window of encounters.
-    """
-    accepted = stream.where(
-        F.col("arrived_at").isNotNull()
-        & (F.col("arrived_at") >= F.col("extracted_at") - F.expr(f"INTERVAL {late_days} DAYS"))
-    )
-    timed = accepted.withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
-    return timed.withWatermark("_event_time", f"{late_days} days").dropDuplicatesWithinWatermark(["encounter_id"])
+def first_accepted(extracts: DataFrame, late_days: int = 7) -> DataFrame:
+    """``encounter_id, facility_id, date`` of each encounter's earliest accepted extraction. A row is
+    accepted when it arrived at most ``late_days`` before its extraction."""
+    accepted = extracts.where(F.col("arrived_at") >= F.col("extracted_at") - F.expr(f"INTERVAL {late_days} DAYS"))
+    first = accepted.groupBy("encounter_id").agg(F.min(F.struct("extracted_at", "arrived_at", "facility_id")).alias("first"))
+    return first.select("encounter_id", "first.facility_id", F.to_date("first.arrived_at").alias("date"))
 
 
-def run_daily_counts(spark: SparkSession, landing: str, checkpoint: str, table: str, late_days: int = 7) -> None:
+def run_daily_counts(
+    spark: SparkSession, landing: str, checkpoint: str, table: str, late_days: int = 7, bytes_per_trigger: int = 1 << 30
+) -> None:
     """Run the daily arrival count over everything landed so far (available-now trigger).
 
-    Each micro-batch adds its counts to the daily table, which holds one row per facility and day
-    and is published anew. The table knows its last batch, so a batch replayed after a restart is
-    not added twice.
+    Each micro-batch stores the encounters it counts below ``table``, so that none counts again, and
+    adds them to the daily table, which holds one row per facility and day and is published anew.
+    The table knows its last batch, so a batch replayed after a restart is not added twice.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("facility_id", F.to_date("arrived_at").alias("date")).agg(F.count(F.lit(1)).alias("arrivals"))
-        published = current_path(batch.sparkSession, table, "daily")
-        if published:
-            held = batch.sparkSession.read.parquet(published)
-            last = held.agg(F.max("batch_id")).first()[0]
-            if last is not None and last >= batch_id:
-                return
+        session = batch.sparkSession
+        published = current_path(session, table, "daily")
+        held = session.read.parquet(published) if published else None
+        last = held.agg(F.max("batch_id")).first()[0] if published else None
+        if last is not None and last >= batch_id:
+            return
+        new, counted = first_accepted(batch, late_days), _written(session, f"{table}/counted", batch_id)
+        if counted is not None:
+            seen = counted.select(F.col("encounter_id").alias("_seen"))
+            new = new.join(seen, F.col("encounter_id").eqNullSafe(F.col("_seen")), "left_anti")
+        # A replayed batch stores the same encounters once more, in a folder of its own.
+        path = f"{table}/counted/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        new.write.parquet(path)
+        inc = session.read.schema(new.schema).parquet(path).groupBy("facility_id", "date").agg(F.count(F.lit(1)).alias("arrivals"))
+        if held is not None:
             inc = held.drop("batch_id").unionByName(inc).groupBy("facility_id", "date").agg(F.sum("arrivals").alias("arrivals"))
         write_snapshot(inc.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, "daily")
 
     query = (
-        daily_counts_stream(read_batches(spark, landing), late_days)
+        read_batches(spark, landing, bytes_per_trigger)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
