@@ -32,6 +32,7 @@ def test_backfill_stream_scores_complete_batches_only(spark, data_dir, tmp_path)
             if i != 1:  # stops after the first batch and goes on with two more
                 nightly.run_backfill_stream(spark, f"{run}/landing", f"{run}/checkpoint", f"{run}/state", arrivals, ledger)
         assert sorted(map(str, nightly.final_ledger(spark, f"{run}/state", ledger).collect())) == expected
+        assert len(list((tmp_path / f"files-{files}" / "checkpoint" / "commits").glob("[0-9]*"))) == 2  # the backlog in one go
 
 
 def test_daily_counts_take_each_encounter_once_however_the_backlog_is_cut(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,14 +149,16 @@ def forecast_upsert(spark: SparkSession, base: str, root: str | None = None) ->
     return read_snapshot(spark, root, "forecast_ledger")
 
 
-def closed_day_counts(history: DataFrame, as_of, since=None, retired: str = settings.RETIRED_SPECIALTY) -> DataFrame:
-    """Arrivals per facility and date before ``as_of`` without the retired specialty; only dates
+def closed_day_counts(
+    history: DataFrame, as_of, since=None, retired: str = settings.RETIRED_SPECIALTY, keys: Sequence[str] = ("facility_id",)
+) -> DataFrame:
+    """Arrivals per facility (``keys``) and date before ``as_of`` without the retired specialty; only dates
     with rows. ``since`` prunes the history scan to the dates that can still be scored."""
     rows = history.where(F.col("arrived_at") < F.lit(as_of).cast("timestamp_ntz"))
     if since is not None:
         rows = rows.where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz"))
     rows = exclude_category(rows, "specialty", retired)
-    return daily_counts(rows, ["facility_id"], "arrived_at")
+    return daily_counts(rows, keys, "arrived_at")
 
 
 def backfill(ledger: DataFrame, history: DataFrame, as_of, now) -> DataFrame:
@@ -172,6 +175,31 @@ def backfill(ledger: DataFrame, history: DataFrame, as_of, now) -> DataFrame:
     return old.unionByName(lg.backfill_actuals(recent, closed_day_counts(history, as_of, since), as_of, now))
 
 
+def backfill_batches(ledger: DataFrame, history: DataFrame, appended: DataFrame, stamps: list[dt.datetime]) -> DataFrame:
+    """The ledger as one ``backfill`` after each of several extract batches would leave it.
+
+    ``stamps`` are the extraction times of the batches, ascending; ``appended`` holds the encounters
+    they add to ``history``, with the time of their batch as ``loaded_at``. A day is scored with the
+    first batch that finds it closed and with arrivals, from what was loaded until then.
+    """
+    as_of = stamps[-1].date()
+    since = ledger.where(F.col("actual").isNull() & (F.col("target_date") < F.lit(as_of))).agg(F.min("target_date")).first()[0]
+    if since is None:
+        return ledger.select(*LEDGER_COLUMNS, F.lit(False).alias("updated"))
+    day = ["facility_id", "date"]
+    held = closed_day_counts(history, as_of, since).withColumn("loaded_at", F.lit(stamps[0]).cast("timestamp_ntz"))
+    added = closed_day_counts(appended, as_of, since, keys=["facility_id", "loaded_at"])
+    times = F.array(*[F.lit(s).cast("timestamp_ntz") for s in stamps])
+    first = F.min("loaded_at").over(Window.partitionBy(*day))
+    scored_at = F.get(F.filter(times, lambda t: (t >= F.col("first")) & (F.to_date(t) > F.col("date"))), F.lit(0))
+    counts = (
+        held.unionByName(added).withColumn("first", first).withColumn("scored_at", scored_at)
+        .where(F.col("loaded_at") <= F.col("scored_at"))
+        .groupBy(*day, "scored_at").agg(F.sum("arrivals").alias("arrivals"))
+    )
+    return lg.backfill_actuals(ledger, counts, as_of, F.col("scored_at"))
+
+
 def ingested_history(spark: SparkSession, base: str) -> DataFrame:
     """Arrivals plus the encounters the nightly insert-only load appends from the extracts."""
     arrivals = read_table(spark, base, "arrivals")

@@ -98,36 +98,37 @@ def run_backfill_stream(
     state: str,
     arrivals: DataFrame,
     ledger: DataFrame,
+    batches_per_trigger: int = 1000,
 ) -> None:
     """Score the ledger as complete extract batches come in.
 
-    For each batch B, in order: append B's unseen encounters to the history (insert-only), then
-    backfill the ledger left by the previous batch with as_of = date of B and now = B's
-    extraction time. Only the appended encounters and the rows scored now are written, under the
-    batch id.
+    The result is that of taking each batch B in order: append B's unseen encounters to the history
+    (insert-only), then backfill the ledger left by the previous batch with as_of = date of B and
+    now = B's extraction time. A backlog of batches is worked off together, so the history is read
+    once for all of them. Only the appended encounters and the rows scored now are written, under
+    the micro-batch id.
     """
-    from wardcast.plans.ledger import backfill
+    from wardcast.plans.ledger import backfill_batches
 
     def process(markers: DataFrame, batch_id: int) -> None:
-        marker = markers.first()
-        if marker is None:
+        paths = [f"{landing}/batches/{r['batch']}" for r in markers.distinct().collect()]
+        if not paths:
             return
-        batch = spark.read.schema(SCHEMAS["arrival_extracts"]).parquet(f"{landing}/batches/{marker['batch']}")
-        stamp = batch.agg(F.max("extracted_at")).first()[0]
-        if stamp is None:
+        extracts = spark.read.schema(SCHEMAS["arrival_extracts"]).parquet(*paths)
+        stamps = sorted(r[0] for r in extracts.select("extracted_at").distinct().collect() if r[0])
+        if not stamps:
             return
         history = arrivals.select(*HISTORY_COLUMNS)
         before = _written(spark, f"{state}/appended", batch_id)
         if before is not None:
             history = history.unionByName(before.select(*HISTORY_COLUMNS))
-        appended = f"{state}/appended/batch_id={batch_id}"
-        ingest.rows_to_append(batch, history.select("encounter_id")).write.mode("overwrite").parquet(appended)
-        history = history.unionByName(spark.read.parquet(appended).select(*HISTORY_COLUMNS))
-        scored = backfill(_ledger_after(spark, ledger, state, batch_id), history, stamp.date(), stamp)
+        path = f"{state}/appended/batch_id={batch_id}"
+        ingest.rows_to_append(extracts, history.select("encounter_id")).write.mode("overwrite").parquet(path)
+        scored = backfill_batches(_ledger_after(spark, ledger, state, batch_id), history, spark.read.parquet(path), stamps)
         scored.where("updated").select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{state}/scored/batch_id={batch_id}")
 
     query = (
-        spark.readStream.schema("batch string").option("maxFilesPerTrigger", 1).json(f"{landing}/complete")
+        spark.readStream.schema("batch string").option("maxFilesPerTrigger", batches_per_trigger).json(f"{landing}/complete")
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
