@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from wardcast import settings
 from wardcast.functions.calendar import add_holiday_flags, calendar_parts, holiday_calendar
 from wardcast.functions.stats import adjusted_skew, pearson
+from wardcast.operators import revenue as rev
 from wardcast.operators import diagnostics as dg
 from wardcast.operators import ledger as lg
 from wardcast.operators import profile
@@ -248,3 +249,11 @@ def test_series_do_not_affect_each_other(spark):
     alone = volume_features(one, facilities, weather, holidays)
     together = volume_features(one.unionByName(two), facilities, weather, holidays).where("facility_id = 1")
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, together.collect()))
+
+
+def test_items_are_dealt_over_tasks_of_bounded_size(spark):
+    items = spark.range(1000).selectExpr("id % 900 as item_id", "1 as facility_id")
+    dealt = rev.spread_items(items, ["facility_id"], rows_per_task=100)
+    sizes = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows")).collect()
+    assert len(sizes) == 10 and sum(r["rows"] for r in sizes) == 1000 and max(r["rows"] for r in sizes) < 200
+    assert dealt.select("item_id", F.spark_partition_id()).distinct().count() == 900  # copies stay together
