@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,22 @@ def test_groups_equal_brute_force(spark, size, edits):
     assert got == brute_force(rows, size, 80)
 
 
+def test_texts_just_outside_a_large_group_are_not_paired_one_by_one(spark, tmp_path, monkeypatch):
+    """Made-up texts: copies of one original with few words changed, and some with more."""
+    rnd = random.Random(4)
+    original = [f"w{i}" for i in range(120)]
+    changed = lambda part: " ".join(w if rnd.random() > part else f"x{rnd.getrandbits(40)}" for w in original)
+    texts = [changed(0.02) for _ in range(300)] + [changed(0.14) for _ in range(100)]
+    rnd.shuffle(texts)
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(near_dedup, "run_folder", lambda *_: str(tmp_path / "run"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_dedup.near_duplicates(docs, shingle=2).collect()} == brute_force(rows, 2, 80)
+    tables = [spark.read.parquet(str(f)) for f in Path(tmp_path / "run").iterdir() if (f / "_SUCCESS").exists()]
+    pairs = [t.count() for t in tables if {"a", "b"} <= set(t.columns)]
+    assert pairs and max(pairs) < 10 * len(rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = near_dedup.near_duplicates(odd_docs, shingle=2)
     assert got.count() == odd_docs.count()
