@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from wardcast.llm import repeats
 from wardcast.llm.repeats import LENGTH, remove_repeats
@@ -57,6 +59,26 @@ def test_removed_bytes_equal_brute_force(spark):
     assert sum(r.n_removed for r in got) > 2000
 
 
+def test_comparing_takes_bounded_memory():
+    rnd = np.random.default_rng(4)
+
+    def batches():
+        for i in range(60):
+            n, ids = 1000, np.arange(i * 1000, i * 1000 + 1000)
+            text = rnd.integers(32, 127, n * 100, dtype=np.uint8).tobytes()
+            passages = pa.array([text[k : k + 100] for k in range(0, n * 100, 100)], pa.binary())
+            columns = [pa.array(ids), pa.array(ids), passages, pa.array(ids), pa.array(ids + 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "around", "passage", "owner", "last"])
+
+    tracemalloc.start()
+    try:
+        # Every passage has one owner, who comes before the last document that holds it.
+        assert sum(b.num_rows for b in repeats._compared(batches())) == 60_000
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = remove_repeats(odd_docs).collect()
     assert len(got) == odd_docs.count()
